@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # A rating field: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent; surrounded by optional space, tab, CR or LF.
-STARS_PATTERN = r"^[ \t\r\n]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\r\n]*$"
+STARS_PATTERN = r"\A[ \t\r\n]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\r\n]*\z"
 
 # A line with nothing but white space.
-BLANK_PATTERN = r"^\s*$"
+BLANK_PATTERN = r"\A\s*\z"
 
 
 def split_tokens(col: str | Column, sep: str = ",") -> Column:

@@ -200,3 +200,101 @@ def rank_within(df: DataFrame, part: str, order: list[Column], k: int) -> DataFr
     """Top ``k`` rows per ``part`` with a gapless rank column."""
     w = Window.partitionBy(part).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+# Category names that themselves contain ", " (so a plain split would cut them in two).
+COMMA_CATEGORIES = (
+    "Repairs, Parts & Service",
+    "Thrift, Resale & Swap",
+    "Used, Vintage & Consignment",
+    "Beer, Wine & Spirits",
+)
+
+# Street-type words that end the street part when an address runs into the city.
+STREET_TYPES = ("St", "Ave", "Rd", "Dr", "Ln", "Pl", "Ter", "Blvd", "Way", "Ct", "Pkwy", "Hwy")
+
+
+def category_names(categories: Column) -> Column:
+    """Split a "List(A, B, ...)" value into its category names (empty list for "List()")."""
+    inner = F.regexp_extract(categories, r"\AList\((.*)\)\z", 1)
+    for name in COMMA_CATEGORIES:
+        inner = F.replace(inner, F.lit(name), F.lit(name.replace(", ", "\u0001 ")))
+    parts = F.split(inner, ", ", -1)
+    return F.filter(F.transform(parts, lambda p: F.replace(p, F.lit("\u0001"), F.lit(","))),
+                    lambda p: p != "")
+
+
+def city_state(address: Column) -> Column:
+    """(city, state) parsed from an address ending in "City, ST zip".
+
+    The street, an optional neighbourhood and the city run together without a
+    separator; the city is the last run of capitalised words before ", ST", or, for an
+    all-lowercase address, the words after a street-type suffix. City names are
+    compared case- and space-insensitively, so the city is returned in lower case with
+    single spaces.
+    """
+    head = F.regexp_extract(address, r"\A(.*), ([A-Z]{2}) [0-9]{5}(-[0-9]{4})?\s*\z", 1)
+    state = F.regexp_extract(address, r"\A(.*), ([A-Z]{2}) [0-9]{5}(-[0-9]{4})?\s*\z", 2)
+    capital = F.regexp_extract(head, r"([A-Z][a-zà-ÿ'.-]*(?:\s+[A-Z][a-zà-ÿ'.-]*)*)\s*\z", 1)
+    suffix = "|".join(STREET_TYPES)
+    lower = F.regexp_extract(head, rf"(?:{suffix})([a-zà-ÿ][a-zà-ÿ\s'.-]*)\z", 1)
+    city = F.when(capital != "", capital).otherwise(lower)
+    norm = F.lower(F.trim(F.regexp_replace(city, r"\s+", " ")))
+    return F.struct(F.nullif(norm, F.lit("")).alias("city"), F.nullif(state, F.lit("")).alias("state"))
+
+
+def _business_totals(reviews: DataFrame) -> DataFrame:
+    """Per business: review rows, rated rows and star sum (partial aggregation first)."""
+    return (reviews.where(F.col("business_id").isNotNull()).groupBy("business_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count("stars").alias("rated"),
+                 F.sum("stars").alias("star_sum")))
+
+
+def rating_by_category(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Review rows, businesses and mean stars per category.
+
+    Reviews are reduced to one row per business before the join, so the hot business
+    costs one row; each business counts under every category of its deduplicated
+    details row.
+    """
+    cats = (dedupe_businesses(businesses)
+            .select("business_id", F.explode(category_names(F.col("categories"))).alias("category")))
+    joined = _business_totals(reviews).join(cats, "business_id")
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.sum("rows").cast("long").alias("review_rows"),
+        (F.sum("star_sum") / F.sum("rated")).alias("avg_stars"))
+
+
+def rating_by_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Review rows, businesses and mean stars per (city, state) of the business address."""
+    places = dedupe_businesses(businesses).select(
+        "business_id", city_state(F.col("full_address")).alias("p"))
+    joined = _business_totals(reviews).join(places, "business_id")
+    return (joined.groupBy(F.col("p.city").alias("city"), F.col("p.state").alias("state"))
+            .agg(F.count(F.lit(1)).alias("businesses"),
+                 F.sum("rows").cast("long").alias("review_rows"),
+                 (F.sum("star_sum") / F.sum("rated")).alias("avg_stars")))
+
+
+def co_reviewed_pairs(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The k business pairs with the most distinct shared reviewers.
+
+    The reviewer graph has the shape of the friendship graph (reviewer = member,
+    business = friend), so the pruned exact pair ranking applies: only businesses
+    with at least tau distinct reviewers are paired, tau a proven lower bound of the
+    k-th best count. A heavy reviewer's business set is split into hash blocks.
+    """
+    from kithweave.operators.graph import top_pairs_by_common_groups
+    from kithweave.operators.pairs import pairs_within_groups
+
+    inc = (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+           .select("user_id", "business_id").distinct())
+    ranked = top_pairs_by_common_groups(inc, "user_id", "business_id", k, "business_a",
+                                        "business_b", "shared_reviewers")
+    if ranked is None:
+        ranked = (pairs_within_groups(inc, "user_id", "business_id", "business_a", "business_b")
+                  .groupBy("business_a", "business_b")
+                  .agg(F.count(F.lit(1)).alias("shared_reviewers"))
+                  .orderBy(F.desc("shared_reviewers"), "business_a", "business_b").limit(k))
+    return ranked

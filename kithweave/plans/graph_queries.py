@@ -154,3 +154,43 @@ def friend_communities(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_friends_of_friends_counts(spark: SparkSession, base: str) -> DataFrame:
     return sketches.approx_friends_of_friends(friend_lists(spark, base))
+
+
+def friend_link_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Likelihood that two members who share a friend but are not friends become friends."""
+    from kithweave.operators.learn import link_model
+
+    scored, _ = link_model(friend_lists(spark, base))
+    return scored
+
+
+def mutual_friends_by_pair_files(spark: SparkSession, base: str, out_dir: str | None = None,
+                                 n: int = 8) -> DataFrame:
+    """Write common friends of all reciprocal pairs as ``n`` keyed text files.
+
+    Every pair's line lands in exactly one file (hash partitioning on the pair) and
+    lines are sorted by pair within each file. The folder is replaced. The returned
+    rows are read back from the written files, so they show exactly what was written.
+    """
+    from kithweave.operators.relational import cluster_by_pair
+    from kithweave.session import work_dir
+    from kithweave.sources.text import write_keyed
+
+    out = out_dir or work_dir(spark, "pair-files")
+    rows = graph.common_friends(friend_lists(spark, base))
+    write_keyed(cluster_by_pair(rows, n, ["user_a", "user_b"]), out,
+                ["user_a", "user_b"], ["mutual_friends"])
+    return read_pair_lines(spark, out)
+
+
+def read_pair_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Parse ``user_a,user_b<TAB>id,id,...`` lines back into pair rows with the list size."""
+    lines = spark.read.text(path).where(F.length("value") > 0)
+    parts = F.split(F.col("value"), "\t", 2)
+    key = F.split(F.get(parts, 0), ",", 2)
+    lst = F.coalesce(F.get(parts, 1), F.lit(""))
+    return lines.select(
+        F.get(key, 0).alias("user_a"), F.get(key, 1).alias("user_b"),
+        lst.alias("mutual_friends"),
+        F.when(lst == "", F.lit(0)).otherwise(F.size(F.split(lst, ",", -1))).cast("long")
+        .alias("mutual_count"))

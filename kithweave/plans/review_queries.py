@@ -112,3 +112,30 @@ def approx_heavy_hitter_businesses(spark: SparkSession, base: str, share: float
 
 def sample_reviews(spark: SparkSession, base: str, k: int = 1000, seed: int = 7) -> DataFrame:
     return sketches.uniform_sample(reviews(spark, base), k, seed)
+
+
+def top_co_reviewed_business_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return rv.co_reviewed_pairs(reviews(spark, base), k)
+
+
+def rating_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return rv.rating_by_category(reviews(spark, base), businesses(spark, base))
+
+
+def rating_by_city(spark: SparkSession, base: str) -> DataFrame:
+    return rv.rating_by_city(reviews(spark, base), businesses(spark, base))
+
+
+# Reviews written before this instant train the rating model; later ones are predicted.
+PREDICTION_CUTOFF = "2020-07-01 00:00:00"
+
+
+def predict_review_stars(spark: SparkSession, base: str, cutoff: str = PREDICTION_CUTOFF) -> DataFrame:
+    """Predicted stars for each (user, business) pair reviewed after ``cutoff`` by a
+    known user for a known business, from a model fitted on earlier reviews."""
+    from kithweave.operators.learn import fit_rating_offsets, predict_ratings, split_by_time
+
+    train, test = split_by_time(reviews(spark, base), cutoff)
+    mu, bu, bi = fit_rating_offsets(train)
+    pairs = test.select("user_id", "business_id").distinct()
+    return predict_ratings(pairs, mu, bu, bi)

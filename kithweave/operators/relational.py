@@ -41,7 +41,7 @@ def semi_join_small(facts: DataFrame, keys: DataFrame, on: str | list[str],
     """
     cols = [on] if isinstance(on, str) else list(on)
     return facts.join(broadcast_if_small(keys.select(*cols).distinct(), max_rows), cols,
-                      "left_semi")
+                      "left_semi").select(*facts.columns)
 
 
 def greatest_per_key(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:

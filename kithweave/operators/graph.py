@@ -252,7 +252,8 @@ def top_pairs_by_common_groups(incidence: DataFrame, group: str, item: str, k: i
     freq = inc.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
     seeds = freq.orderBy(F.desc("_n"), F.col(item)).limit(seed_items)
     seed_inc = inc.join(F.broadcast(seeds.select(item)), item, "left_semi")
-    seed_counts = (pairs_within_groups(seed_inc, group, item, left, right, block)
+    seed_counts = (pairs_within_groups(seed_inc, group, item, left, right, block,
+                                       max_group=seed_items)
                    .groupBy(left, right).agg(F.count(F.lit(1)).alias("_c")))
     kth = seed_counts.orderBy(F.desc("_c")).limit(k).agg(
         F.min("_c").alias("tau"), F.count(F.lit(1)).alias("n")).first()

@@ -79,3 +79,37 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Path of table ``name`` stored as ``<base>/<name>.parquet``."""
     return os.path.join(base, f"{name}.parquet")
+
+
+class StateTables:
+    """Per-round state of an iterative job, stored as Parquet tables in the shared folder.
+
+    ``put`` writes a round's state and reads it back, which cuts the lineage completely:
+    the next round plans against a plain file scan (a checkpointed DataFrame would keep
+    the whole history of plans for its statistics, so planning would slow down with
+    every round). The tables sit under the shared checkpoint folder, so they survive
+    the loss of any executor. ``drop_older`` removes rounds this object wrote itself and
+    no longer needs; nothing else is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_dir(spark, name)
+        self.written: list[str] = []
+        self.rounds = 0
+
+    def put(self, df, keep: int = 2):
+        path = f"{self.root}/round-{self.rounds:05d}"
+        self.rounds += 1
+        df.write.mode("overwrite").parquet(path)
+        self.written.append(path)
+        self.drop_older(keep)
+        return self.spark.read.parquet(path)
+
+    def drop_older(self, keep: int) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.written[:-keep] if keep else list(self.written):
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self.written = self.written[-keep:] if keep else []

@@ -21,7 +21,8 @@ def data_root() -> str:
 def spark():
     ckpt = tempfile.mkdtemp(prefix="kithweave-test-ckpt-")
     session = build_session("local[8]", app_name="kithweave-tests", shuffle_partitions=8,
-                            extra_conf={"spark.checkpoint.dir": ckpt})
+                            extra_conf={"spark.checkpoint.dir": ckpt,
+                                        "spark.driver.memory": "8g"})
     yield session
     session.stop()
 

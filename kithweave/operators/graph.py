@@ -15,6 +15,21 @@ from pyspark.sql import functions as F
 from kithweave.functions.columns import by_length_then_text, pair_high, pair_low, split_tokens
 from kithweave.operators.pairs import DEFAULT_BLOCK, pairs_within_groups
 from kithweave.operators.relational import broadcast_if_small
+from kithweave.session import StateTables
+
+
+def both_ways(df: DataFrame, a: str, b: str, out_a: str, out_b: str,
+              keep: list[str] | None = None) -> DataFrame:
+    """Every row twice, once as (a, b) and once as (b, a), in a single pass.
+
+    An explode of a two-element array instead of a union of two projections: the input
+    is computed once even when the optimizer would push different filters into the
+    two branches of a union.
+    """
+    extra = [F.col(c) for c in (keep or [])]
+    pair = F.array(F.struct(F.col(a).alias(out_a), F.col(b).alias(out_b), *extra),
+                   F.struct(F.col(b).alias(out_a), F.col(a).alias(out_b), *extra))
+    return df.select(F.explode(pair).alias("_r")).select("_r.*")
 
 
 def friend_arcs(adj: DataFrame) -> DataFrame:
@@ -96,14 +111,16 @@ def one_sided_friendships(adj: DataFrame) -> DataFrame:
 def member_degrees(adj: DataFrame) -> DataFrame:
     """Every id of the graph: friends it lists, members listing it, and whether it has a line.
 
-    One aggregation over a union of three narrow inputs, partially aggregated before the
-    shuffle, instead of a chain of outer joins.
+    One aggregation over each arc seen from both ends plus each line, partially
+    aggregated before the shuffle, instead of a chain of outer joins.
     """
     arcs = friend_arcs(adj)
-    rows = (arcs.select(F.col("user_id").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i"),
-                        F.lit(False).alias("l"))
-            .unionByName(arcs.select(F.col("friend_id").alias("id"), F.lit(0).alias("o"),
-                                     F.lit(1).alias("i"), F.lit(False).alias("l")))
+    out_in = F.array(
+        F.struct(F.col("user_id").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i"),
+                 F.lit(False).alias("l")),
+        F.struct(F.col("friend_id").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i"),
+                 F.lit(False).alias("l")))
+    rows = (arcs.select(F.explode(out_in).alias("_r")).select("_r.*")
             .unionByName(adj.select(F.col("user_id").alias("id"), F.lit(0).alias("o"),
                                     F.lit(0).alias("i"), F.lit(True).alias("l"))))
     return rows.groupBy(F.col("id").alias("user_id")).agg(
@@ -245,10 +262,16 @@ def top_pairs_by_common_groups(incidence: DataFrame, group: str, item: str, k: i
     depends on nothing but the groups holding both items. The result equals ranking
     all pairs, while hubs no longer pair up all their rarely shared items.
 
+    The distinct incidence rows are written once as a table in the shared checkpoint
+    folder: the ranking makes several passes over them (seed counts, item frequencies,
+    hot groups, final pairs), and each pass then scans compact Parquet instead of
+    repeating the parse and the distinct shuffle.
+
     Returns None when fewer than k seed pairs are shared by two or more groups; the
     caller then ranks the full pair table.
     """
-    inc = incidence.select(group, item).distinct()
+    inc = StateTables(incidence.sparkSession, "incidence").put(
+        incidence.select(group, item).distinct(), keep=1)
     freq = inc.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
     seeds = freq.orderBy(F.desc("_n"), F.col(item)).limit(seed_items)
     seed_inc = inc.join(F.broadcast(seeds.select(item)), item, "left_semi")
@@ -292,7 +315,7 @@ def oriented_edges(adj: DataFrame) -> DataFrame:
     wedges built per node for triangle counting.
     """
     edges = undirected_edges(adj).select("user_a", "user_b")
-    ends = edges.select(F.col("user_a").alias("v")).unionByName(edges.select(F.col("user_b").alias("v")))
+    ends = edges.select(F.explode(F.array("user_a", "user_b")).alias("v"))
     deg = ends.groupBy("v").agg(F.count(F.lit(1)).alias("d"))
     da = deg.select(F.col("v").alias("user_a"), F.col("d").alias("_da"))
     db = deg.select(F.col("v").alias("user_b"), F.col("d").alias("_db"))
@@ -317,17 +340,14 @@ def triangles(adj: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
 def graph_degrees(adj: DataFrame) -> DataFrame:
     """Number of neighbours of every id with at least one undirected edge."""
     edges = undirected_edges(adj).select("user_a", "user_b")
-    ends = edges.select(F.col("user_a").alias("user_id")).unionByName(
-        edges.select(F.col("user_b").alias("user_id")))
+    ends = edges.select(F.explode(F.array("user_a", "user_b")).alias("user_id"))
     return ends.groupBy("user_id").agg(F.count(F.lit(1)).cast("long").alias("degree"))
 
 
 def triangle_counts(adj: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Triangles through every id with an edge (0 included)."""
     tri = triangles(adj, block)
-    corners = (tri.select(F.col("x").alias("user_id"))
-               .unionByName(tri.select(F.col("y").alias("user_id")))
-               .unionByName(tri.select(F.col("z").alias("user_id"))))
+    corners = tri.select(F.explode(F.array("x", "y", "z")).alias("user_id"))
     per = corners.groupBy("user_id").agg(F.count(F.lit(1)).alias("_t"))
     return (graph_degrees(adj).join(per, "user_id", "left")
             .select("user_id", F.coalesce("_t", F.lit(0)).cast("long").alias("triangles")))
@@ -357,10 +377,7 @@ def friend_recommendations(adj: DataFrame, k: int = 10, block: int = DEFAULT_BLO
     """
     counts = (neighbour_pairs(adj, block).groupBy("user_a", "user_b")
               .agg(F.count(F.lit(1)).alias("mutual_count")))
-    both = (counts.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("candidate_id"),
-                          "mutual_count")
-            .unionByName(counts.select(F.col("user_b").alias("user_id"),
-                                       F.col("user_a").alias("candidate_id"), "mutual_count")))
+    both = both_ways(counts, "user_a", "user_b", "user_id", "candidate_id", ["mutual_count"])
     arcs = friend_arcs(adj).select("user_id", F.col("friend_id").alias("candidate_id"))
     cands = (both.join(members(adj), "user_id", "left_semi")
              .join(arcs, ["user_id", "candidate_id"], "left_anti"))

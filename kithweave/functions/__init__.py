@@ -7,6 +7,7 @@ from kithweave.functions.columns import (
     pair_high,
     pair_low,
     split_tokens,
+    utc_date,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "pair_high",
     "pair_low",
     "split_tokens",
+    "utc_date",
 ]

@@ -55,3 +55,11 @@ def decimal_stars(field: Column) -> Column:
     """
     number = F.regexp_extract(field, STARS_PATTERN, 1)
     return F.when(field.rlike(STARS_PATTERN), number.try_cast("double"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone.
+
+    Computed from the microseconds since the epoch, so no time-zone rule applies.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithweave.functions.columns import utc_date
 from kithweave.operators.relational import greatest_per_key, semi_join_small, top_k
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "review_text",
@@ -130,7 +131,8 @@ def star_distribution(reviews: DataFrame) -> DataFrame:
 
 def rating_trend(reviews: DataFrame, unit: str = "month") -> DataFrame:
     """Rows and mean stars per calendar ``unit`` ('month' or 'day') of reviewed_at (UTC)."""
-    bucket = F.trunc(F.to_date("reviewed_at"), unit) if unit == "month" else F.to_date("reviewed_at")
+    day = utc_date(F.col("reviewed_at"))
+    bucket = F.trunc(day, unit) if unit == "month" else day
     name = "month" if unit == "month" else "day"
     return (reviews.where(F.col("reviewed_at").isNotNull())
             .groupBy(bucket.alias(name))

@@ -127,7 +127,7 @@ def rating_by_city(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reviews written before this instant train the rating model; later ones are predicted.
-PREDICTION_CUTOFF = "2020-07-01 00:00:00"
+PREDICTION_CUTOFF = "2020-07-01T00:00:00Z"
 
 
 def predict_review_stars(spark: SparkSession, base: str, cutoff: str = PREDICTION_CUTOFF) -> DataFrame:

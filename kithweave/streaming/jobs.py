@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kithweave.functions.columns import utc_date
 from kithweave.operators import reviews as rv
 from kithweave.operators.relational import broadcast_if_small
 from kithweave.sources import feed
@@ -139,7 +140,7 @@ def daily_review_counts_stream(reviews: DataFrame, out: str, checkpoint: str,
     No watermark: every day stays open, and the state is one small row per day.
     """
     dated = reviews.where(F.col("reviewed_at").isNotNull())
-    agg = dated.groupBy(F.to_date("reviewed_at").alias("day")).agg(
+    agg = dated.groupBy(utc_date(F.col("reviewed_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("review_rows"), F.count("stars").alias("rated"),
         F.sum("stars").alias("star_sum"))
     return start(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out)),

@@ -1,6 +1,6 @@
 """Command-line launchers: ``python -m kithweave.jobs <job> <args>``.
 
-Inputs are either the classic text files (adjacency lines ``user<TAB>f,f,...`` and
+Inputs are either plain text files (adjacency lines ``user<TAB>f,f,...`` and
 ``::``-separated review and business lines) or Parquet tables, chosen with
 ``--input-format``. Every job replaces its output folder.
 
@@ -74,7 +74,7 @@ def top_rated(spark, a) -> None:
     ratings = _reviews(spark, a.reviews, a.input_format).select("business_id", "stars")
     avg = rv.average_rating(ratings).select("business_id", "avg_stars")
     ranked = staged(top_k(avg, a.k, [F.desc("avg_stars"), F.col("business_id")]), a.stage)
-    out = rv.rank_then_attach(ranked, _businesses(spark, a.businesses, a.input_format))
+    out = rv.rank_then_attach(ranked, _businesses(spark, a.businesses, a.input_format), a.k)
     text.write_keyed(out, a.output, ["business_id"], ["full_address", "categories", "avg_stars"],
                      single_file=True)
 
@@ -93,7 +93,7 @@ def feed_top_rated(spark, a) -> None:
     ratings = feed.valid_feed_rows(_feed(spark, a.feed)).select("business_id", "stars")
     avg = rv.average_rating(ratings).select("business_id", "avg_stars")
     best = top_k(avg, a.k, [F.desc("avg_stars"), F.col("business_id")])
-    out = rv.rank_then_attach(best, _businesses(spark, a.businesses, a.input_format))
+    out = rv.rank_then_attach(best, _businesses(spark, a.businesses, a.input_format), a.k)
     text.write_keyed(out, a.output, ["business_id"], ["full_address", "categories", "avg_stars"],
                      single_file=True)
 

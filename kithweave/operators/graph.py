@@ -166,8 +166,8 @@ def mutual_friend_counts(adj: DataFrame, double_count: bool = False,
     Pairs that somebody lists together get their count; a listed friendship whose ends
     nobody lists together gets 0; other pairs do not appear. Pair rows (weight 1) and
     edge rows (weight 0) go through one aggregation with map-side partial sums.
-    ``double_count`` reports twice the count, the score printed by the classic
-    MapReduce version of this job.
+    ``double_count`` reports twice the count: every common friend seen once from each
+    member of the pair, the score older reports of this job show.
     """
     pairs = neighbour_pairs(adj, block).select("user_a", "user_b", F.lit(1).alias("w"))
     edges = friend_edges(adj).select("user_a", "user_b", F.lit(0).alias("w"))

@@ -20,28 +20,34 @@ def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``side`` for broadcast only when counting it proves it small.
-
-    Counting runs the side once; it is meant for filtered or aggregated sides whose
-    size is not known in advance. Larger sides are left to a shuffle join (with AQE's
-    skew splitting), so the plan stays correct whatever the data size.
+def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       known_rows: int | None = None) -> DataFrame:
+    """Mark ``side`` for broadcast only when its size is proven small.
+
+    ``known_rows`` is a bound the caller can prove (for example the k of a top-k);
+    without one the side is counted, which runs it once and suits filtered or
+    aggregated sides whose size is not known in advance. Larger sides are left to a
+    shuffle join (with AQE's skew splitting), so the plan stays correct whatever the
+    data size.
     """
+    if known_rows is not None and known_rows <= max_rows:
+        return F.broadcast(side)
     if side.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(side)
     return side
 
 
 def semi_join_small(facts: DataFrame, keys: DataFrame, on: str | list[str],
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    max_rows: int = DEFAULT_BROADCAST_ROWS,
+                    known_rows: int | None = None) -> DataFrame:
     """Rows of ``facts`` whose key is in ``keys``; repeated keys never multiply rows.
 
     The key set is broadcast (a map-side hash join, no shuffle of the facts) when it
     is provably small; otherwise a shuffled semi join is used.
     """
     cols = [on] if isinstance(on, str) else list(on)
-    return facts.join(broadcast_if_small(keys.select(*cols).distinct(), max_rows), cols,
-                      "left_semi").select(*facts.columns)
+    small = broadcast_if_small(keys.select(*cols).distinct(), max_rows, known_rows)
+    return facts.join(small, cols, "left_semi").select(*facts.columns)
 
 
 def greatest_per_key(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:

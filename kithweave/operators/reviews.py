@@ -66,15 +66,19 @@ def ratings_in_area(reviews: DataFrame, businesses: DataFrame, area: str) -> Dat
                            area).select("user_id", "stars")
 
 
-def attach_details(ranked: DataFrame, businesses: DataFrame) -> DataFrame:
+def attach_details(ranked: DataFrame, businesses: DataFrame, k: int | None = None) -> DataFrame:
     """Left join of ranked ids with one deduplicated detail row each.
 
-    The businesses are first cut to the ranked ids (broadcast of the small ranked set),
-    deduplicated, and the few remaining rows are joined back; a ranked id without a
+    The businesses are first cut to the ranked ids (a broadcast of the ranked set; with
+    a top-k its size is bounded by ``k`` and needs no count), deduplicated, and the
+    at most k remaining rows are broadcast into the left join; a ranked id without a
     business row keeps null details.
     """
-    wanted = semi_join_small(businesses, ranked.select("business_id"), "business_id")
+    wanted = semi_join_small(businesses, ranked.select("business_id"), "business_id",
+                             known_rows=k)
     details = dedupe_businesses(wanted)
+    if k is not None:
+        details = F.broadcast(details)
     return ranked.join(details, "business_id", "left")
 
 
@@ -82,14 +86,14 @@ def top_rated(ratings: DataFrame, businesses: DataFrame, k: int = 10) -> DataFra
     """The k ids with the highest mean stars (ties by id), with details, in id order."""
     avg = average_rating(ratings).select("business_id", "avg_stars")
     best = top_k(avg, k, [F.desc("avg_stars"), F.col("business_id")])
-    return (attach_details(best, businesses)
+    return (attach_details(best, businesses, k)
             .select("business_id", "full_address", "categories", "avg_stars")
             .orderBy("business_id"))
 
 
-def rank_then_attach(ranked: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Details for an already ranked (business_id, avg_stars) set, in id order."""
-    return (attach_details(ranked, businesses)
+def rank_then_attach(ranked: DataFrame, businesses: DataFrame, k: int | None = None) -> DataFrame:
+    """Details for an already ranked (business_id, avg_stars) set of at most k rows, in id order."""
+    return (attach_details(ranked, businesses, k)
             .select("business_id", "full_address", "categories", "avg_stars")
             .orderBy("business_id"))
 
@@ -194,7 +198,7 @@ def area_top_rated(reviews: DataFrame, businesses: DataFrame, area: str, k: int
     rated = reviews_in_area(reviews.select("business_id", "stars"), businesses, area)
     avg = average_rating(rated).select("business_id", "avg_stars")
     best = top_k(avg, k, [F.desc("avg_stars"), F.col("business_id")])
-    return (attach_details(best, businesses)
+    return (attach_details(best, businesses, k)
             .select("business_id", "full_address", "categories", "avg_stars"))
 
 

@@ -60,7 +60,8 @@ def top_mutual_friend_pairs(spark: SparkSession, base: str, k: int = 10) -> Data
 
 
 def top_mutual_friend_pairs_doubled(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """The same k pairs with score = twice the count, as the classic job printed it."""
+    """The same k pairs with score = twice the count (each common friend seen once from
+    either member of the pair), the score older reports of this job show."""
     return graph.top_mutual_friend_pairs(friend_lists(spark, base), k, double_count=True)
 
 

@@ -23,7 +23,7 @@ def top_rated_businesses(spark: SparkSession, base: str, k: int = 10,
     """
     avg = rv.average_rating(reviews(spark, base)).select("business_id", "avg_stars")
     ranked = avg.orderBy(F.desc("avg_stars"), F.col("business_id")).limit(k)
-    return rv.rank_then_attach(staged(ranked, stage_dir), businesses(spark, base))
+    return rv.rank_then_attach(staged(ranked, stage_dir), businesses(spark, base), k)
 
 
 def ratings_in_area(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:

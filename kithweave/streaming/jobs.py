@@ -113,7 +113,7 @@ def top_rated_businesses_stream(reviews: DataFrame, businesses: DataFrame, state
         totals = latest_per_key(read_changelog(spark, state_out), ["business_id"])
         avg = totals.select("business_id", (F.col("star_sum") / F.col("rated")).alias("avg_stars"))
         best = avg.orderBy(F.desc("avg_stars"), F.col("business_id")).limit(k)
-        rv.rank_then_attach(best, businesses).write.mode("overwrite").parquet(top_out)
+        rv.rank_then_attach(best, businesses, k).write.mode("overwrite").parquet(top_out)
 
     return start(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger,
                  "top_rated_businesses_stream")

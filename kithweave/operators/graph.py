@@ -371,17 +371,30 @@ def local_clustering(adj: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
 def friend_recommendations(adj: DataFrame, k: int = 10, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Up to k non-friends per member, ranked by common listers then id.
 
-    Candidates come from the pair counts (both directions), minus the member's own
-    friends. ``row_number() <= k`` lets Spark apply a per-partition group limit before
-    the shuffle, so a hub's candidates are cut to k per task early.
+    One aggregation per unordered pair yields the common-lister count and whether
+    either end lists the other (friend arcs enter with weight 0). Each pair is then
+    read from both ends, friends are dropped, and only members with lines are kept;
+    that join is keyed by the member, which is also the ranking window's partitioning,
+    so ranking adds no further shuffle. ``row_number() <= k`` lets Spark cut every
+    member's candidates to k per task before the final sort.
     """
-    counts = (neighbour_pairs(adj, block).groupBy("user_a", "user_b")
-              .agg(F.count(F.lit(1)).alias("mutual_count")))
-    both = both_ways(counts, "user_a", "user_b", "user_id", "candidate_id", ["mutual_count"])
-    arcs = friend_arcs(adj).select("user_id", F.col("friend_id").alias("candidate_id"))
-    cands = (both.join(members(adj), "user_id", "left_semi")
-             .join(arcs, ["user_id", "candidate_id"], "left_anti"))
-
+    arcs = friend_arcs(adj)
+    pairs = neighbour_pairs(adj, block).select(
+        "user_a", "user_b", F.lit(1).alias("w"), F.lit(False).alias("ab"), F.lit(False).alias("ba"))
+    links = arcs.select(
+        pair_low("user_id", "friend_id").alias("user_a"),
+        pair_high("user_id", "friend_id").alias("user_b"), F.lit(0).alias("w"),
+        (F.col("user_id") < F.col("friend_id")).alias("ab"),
+        (F.col("user_id") > F.col("friend_id")).alias("ba"))
+    counts = (pairs.unionByName(links).groupBy("user_a", "user_b")
+              .agg(F.sum("w").alias("mutual_count"), F.max("ab").alias("ab"), F.max("ba").alias("ba"))
+              .where(F.col("mutual_count") >= 1))
+    both = counts.select(F.explode(F.array(
+        F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("candidate_id"),
+                 "mutual_count", F.col("ab").alias("listed")),
+        F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("candidate_id"),
+                 "mutual_count", F.col("ba").alias("listed")))).alias("_r")).select("_r.*")
+    cands = both.where(~F.col("listed")).join(members(adj), "user_id", "left_semi")
     w = Window.partitionBy("user_id").orderBy(F.desc("mutual_count"), F.col("candidate_id"))
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("user_id", "candidate_id", F.col("mutual_count").cast("long"),

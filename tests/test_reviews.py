@@ -86,3 +86,67 @@ def test_link_prediction_learns(spark):
     scored, auc = learn.link_model(friend_lists(spark, base))
     assert auc > 0.6
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def _pandas_tables(spark, base):
+    from kithweave.sources.tables import businesses
+
+    r = reviews(spark, base).select("business_id", "stars").toPandas()
+    b = businesses(spark, base).toPandas()
+    return r, b
+
+
+def _greatest_details(b):
+    best = {}
+    for bid, addr, cats in zip(b.business_id, b.full_address, b.categories):
+        key = (addr is not None, addr or "", cats is not None, cats or "")
+        if bid not in best or key > best[bid][0]:
+            best[bid] = (key, addr, cats)
+    return {bid: (v[1], v[2]) for bid, v in best.items()}
+
+
+def test_rating_by_category_brute_force(spark):
+    import re
+
+    base = os.path.join(data_root(), "sf0.01")
+    r, b = _pandas_tables(spark, base)
+    details = _greatest_details(b)
+    totals = {}
+    for bid, stars in zip(r.business_id, r.stars):
+        if bid is None:
+            continue
+        t = totals.setdefault(bid, [0, 0, 0.0])
+        t[0] += 1
+        if stars == stars and stars is not None:
+            t[1] += 1
+            t[2] += stars
+    expected = {}
+    for bid, (rows, rated, ssum) in totals.items():
+        if bid not in details or details[bid][1] is None:
+            continue
+        m = re.fullmatch(r"List\((.*)\)", details[bid][1])
+        inner = m.group(1) if m else ""
+        for name in rv.COMMA_CATEGORIES:
+            inner = inner.replace(name, name.replace(", ", "\x01 "))
+        for cat in [c.replace("\x01", ",") for c in inner.split(", ") if c]:
+            e = expected.setdefault(cat, [0, 0, 0, 0.0])
+            e[0] += 1
+            e[1] += rows
+            e[2] += rated
+            e[3] += ssum
+    got = {row.category: row for row in rq.rating_by_category(spark, base).collect()}
+    assert set(got) == set(expected)
+    for cat, (nb, rows, rated, ssum) in expected.items():
+        g = got[cat]
+        assert (g.businesses, g.review_rows) == (nb, rows)
+        assert abs(g.avg_stars - ssum / rated) < 1e-9
+
+
+def test_rating_by_city_totals(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    r, b = _pandas_tables(spark, base)
+    details = _greatest_details(b)
+    reviewed_known = r[r.business_id.isin(list(details))]
+    got = rq.rating_by_city(spark, base).collect()
+    assert sum(g.review_rows for g in got) == len(reviewed_known)
+    assert sum(g.businesses for g in got) == reviewed_known.business_id.nunique()

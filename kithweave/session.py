@@ -107,9 +107,24 @@ class StateTables:
         return self.spark.read.parquet(path)
 
     def drop_older(self, keep: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self.written[:-keep] if keep else list(self.written):
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            p.getFileSystem(conf).delete(p, True)
+            remove_path(self.spark, path)
         self.written = self.written[-keep:] if keep else []
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created itself; callers never pass user paths."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)

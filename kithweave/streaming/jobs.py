@@ -18,7 +18,8 @@ from kithweave.operators import reviews as rv
 from kithweave.operators.relational import broadcast_if_small
 from kithweave.sources import feed
 from kithweave.streaming.sinks import (
-    BATCH_COL, changelog_writer, latest_per_key, read_changelog, start, write_batch,
+    BATCH_COL, changelog_writer, latest_per_key, merge_version, read_changelog, start,
+    write_batch,
 )
 
 
@@ -99,18 +100,22 @@ def top_rated_businesses_stream(reviews: DataFrame, businesses: DataFrame, state
                                 trigger: dict | None = None) -> StreamingQuery:
     """Maintain per-business rating totals and refresh the top-k table after every batch.
 
-    The running totals are the stream's state (update mode, written as a changelog);
-    after each batch the current totals are ranked and the small top-k table, with
-    business details, is replaced, so readers always see a complete ranking.
+    The running totals are the stream's state (update mode). After each batch the
+    changed totals are merged into a versioned table of current totals (one pass over
+    the state, never over the history of batches), the totals are ranked, and the small
+    top-k table, with business details, is replaced, so readers always see a complete
+    ranking.
     """
     rated = reviews.where(F.col("business_id").isNotNull() & F.col("stars").isNotNull())
     agg = rated.groupBy("business_id").agg(F.count(F.lit(1)).alias("rated"),
                                            F.sum("stars").alias("star_sum"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, state_out, batch_id)
-        spark = batch.sparkSession
-        totals = latest_per_key(read_changelog(spark, state_out), ["business_id"])
+        changed = batch.persist()
+        try:
+            totals = merge_version(changed, state_out, batch_id, ["business_id"])
+        finally:
+            changed.unpersist()
         avg = totals.select("business_id", (F.col("star_sum") / F.col("rated")).alias("avg_stars"))
         best = avg.orderBy(F.desc("avg_stars"), F.col("business_id")).limit(k)
         rv.rank_then_attach(best, businesses, k).write.mode("overwrite").parquet(top_out)

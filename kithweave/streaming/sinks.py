@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from kithweave.session import path_exists, remove_path
+
 BATCH_COL = "batch_id"
 
 
@@ -61,6 +63,32 @@ def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
                                                                  for c in values])
 
 
+def merge_version(batch: DataFrame, root: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """Write version ``batch_id`` of a keyed table: the previous version with the batch's
+    keys replaced by the batch's rows. Returns the new version.
+
+    Update-mode aggregations emit the full new value of every key they change, so the
+    version is the current state. A replayed batch rewrites its version from the
+    same previous version and the same rows, so replays are harmless. Versions older
+    than the previous one are removed (this sink created them).
+    """
+    spark = batch.sparkSession
+    prev = f"{root}/v={batch_id - 1}"
+    if batch_id > 0 and path_exists(spark, prev):
+        old = spark.read.parquet(prev)
+        merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    elif batch_id > 0 and path_exists(spark, root):
+        raise RuntimeError(f"version {batch_id - 1} of {root} is missing; cannot merge batch {batch_id}")
+    else:
+        merged = batch
+    path = f"{root}/v={batch_id}"
+    merged.write.mode("overwrite").parquet(path)
+    old_path = f"{root}/v={batch_id - 2}"
+    if batch_id > 1 and path_exists(spark, old_path):
+        remove_path(spark, old_path)
+    return spark.read.parquet(path)
+
+
 def start(df_writer, checkpoint: str, trigger: dict | None = None,
           query_name: str | None = None) -> StreamingQuery:
     """Start a stream with its checkpoint; by default run until caught up, then stop."""

@@ -72,14 +72,17 @@ def approx_top_mutual_friend_pairs(spark: SparkSession, base: str, k: int = 10)
 
 
 def friend_edges(spark: SparkSession, base: str) -> DataFrame:
+    """One row per listed friendship (member, friend) with its unordered pair key."""
     return graph.friend_edges(friend_lists(spark, base))
 
 
 def neighbour_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Every pair of distinct friends in one member's set, with that member (via)."""
     return graph.neighbour_pairs(friend_lists(spark, base))
 
 
 def reciprocal_friendships(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs who list each other, with both ordered friend lists side by side."""
     return graph.reciprocal_friendships(friend_lists(spark, base))
 
 
@@ -89,71 +92,88 @@ def common_friends_all_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def friends_of_users(spark: SparkSession, base: str, ids: list[str] | None = None) -> DataFrame:
+    """Ordered friend sets of the given members (default: the hubs "0" to "3")."""
     return graph.friends_of_users(friend_lists(spark, base), list(ids or DEFAULT_USERS))
 
 
 def one_sided_friendships(spark: SparkSession, base: str) -> DataFrame:
+    """Listed friendships the friend does not list back: a symmetry check."""
     return graph.one_sided_friendships(friend_lists(spark, base))
 
 
 def dangling_friend_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Listed ids without an adjacency line, with how many members list them."""
     return graph.dangling_friend_ids(friend_lists(spark, base))
 
 
 def member_degrees(spark: SparkSession, base: str) -> DataFrame:
+    """Out-degree, in-degree and has-line flag of every id of the graph."""
     return graph.member_degrees(friend_lists(spark, base))
 
 
 def degree_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Number of members for each friend-set size, 0 included."""
     return graph.degree_distribution(friend_lists(spark, base))
 
 
 def top_connected_members(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k members with the largest friend sets, ties by id."""
     counts = graph.member_friend_counts(friend_lists(spark, base))
     return counts.orderBy(F.desc("friend_count"), F.col("user_id")).limit(k)
 
 
 def undirected_friend_edges(spark: SparkSession, base: str) -> DataFrame:
+    """The symmetric edge list, marking edges both ends list."""
     return graph.undirected_edges(friend_lists(spark, base))
 
 
 def triangle_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Triangles through every id that has an edge."""
     return graph.triangle_counts(friend_lists(spark, base))
 
 
 def total_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """The number of triangles of the undirected graph (one row)."""
     return graph.total_triangles(friend_lists(spark, base))
 
 
 def local_clustering(spark: SparkSession, base: str) -> DataFrame:
+    """Degree, triangles and local clustering coefficient of every id with an edge."""
     return graph.local_clustering(friend_lists(spark, base))
 
 
 def friend_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Up to k non-friends per member by common listers (people you may know)."""
     return graph.friend_recommendations(friend_lists(spark, base), k)
 
 
 def friend_components(spark: SparkSession, base: str) -> DataFrame:
+    """Connected component of every id, named by its least id."""
     return iterative.connected_components(friend_lists(spark, base))
 
 
 def degrees_of_separation(spark: SparkSession, base: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Hop distance from ``source`` (default hub "0") to every reachable id."""
     return iterative.shortest_hops(friend_lists(spark, base), source)
 
 
 def friend_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of every id over the directed 'lists as friend' graph."""
     return iterative.pagerank(friend_lists(spark, base))
 
 
 def k_core_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Core number of every id with an edge."""
     return iterative.core_numbers(friend_lists(spark, base))
 
 
 def friend_communities(spark: SparkSession, base: str) -> DataFrame:
+    """Label-propagation community of every id, with the community's size."""
     return iterative.label_communities(friend_lists(spark, base))
 
 
 def approx_friends_of_friends_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct friends of friends per member, from theta sketches."""
     return sketches.approx_friends_of_friends(friend_lists(spark, base))
 
 

@@ -373,10 +373,9 @@ def friend_recommendations(adj: DataFrame, k: int = 10, block: int = DEFAULT_BLO
 
     One aggregation per unordered pair yields the common-lister count and whether
     either end lists the other (friend arcs enter with weight 0). Each pair is then
-    read from both ends, friends are dropped, and only members with lines are kept;
-    that join is keyed by the member, which is also the ranking window's partitioning,
-    so ranking adds no further shuffle. ``row_number() <= k`` lets Spark cut every
-    member's candidates to k per task before the final sort.
+    read from both ends and friends are dropped. ``row_number() <= k`` lets Spark cut
+    every id's candidates to k per task before the shuffle of the ranking window;
+    only then are ids without lines removed.
     """
     arcs = friend_arcs(adj)
     pairs = neighbour_pairs(adj, block).select(
@@ -394,8 +393,11 @@ def friend_recommendations(adj: DataFrame, k: int = 10, block: int = DEFAULT_BLO
                  "mutual_count", F.col("ab").alias("listed")),
         F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("candidate_id"),
                  "mutual_count", F.col("ba").alias("listed")))).alias("_r")).select("_r.*")
-    cands = both.where(~F.col("listed")).join(members(adj), "user_id", "left_semi")
     w = Window.partitionBy("user_id").orderBy(F.desc("mutual_count"), F.col("candidate_id"))
-    return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = (both.where(~F.col("listed"))
+              .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    # A member's ranking does not depend on whether it has lines, so the membership
+    # filter runs after the per-member limit, on at most k rows per id.
+    return (ranked.join(members(adj), "user_id", "left_semi")
             .select("user_id", "candidate_id", F.col("mutual_count").cast("long"),
                     F.col("rank").cast("int")))

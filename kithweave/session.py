@@ -98,18 +98,21 @@ class StateTables:
         self.written: list[str] = []
         self.rounds = 0
 
-    def put(self, df, keep: int = 2):
+    def put(self, df, keep: int | None = 2):
+        """Write ``df`` as the next table and read it back; keep only the newest ``keep``
+        tables (at least the one just written), or all of them when ``keep`` is None."""
         path = f"{self.root}/round-{self.rounds:05d}"
         self.rounds += 1
         df.write.mode("overwrite").parquet(path)
         self.written.append(path)
-        self.drop_older(keep)
+        if keep is not None:
+            self.drop_older(max(keep, 1))
         return self.spark.read.parquet(path)
 
     def drop_older(self, keep: int) -> None:
-        for path in self.written[:-keep] if keep else list(self.written):
+        for path in self.written[:-keep]:
             remove_path(self.spark, path)
-        self.written = self.written[-keep:] if keep else []
+        self.written = self.written[-keep:]
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -78,3 +78,33 @@ def test_review_jobs(spark, scratch):
     area = os.path.join(scratch, "area")
     main(["ratings-in-area", biz, rev, area])
     assert lines_of(area) == ["u1\t5.0", "u1\t5.0", "u2\t4.0", "u3\t2.0"]
+
+
+def test_feed_jobs(spark, scratch):
+    from kithweave.plans import reference_sql
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), "sf0.001")
+    feed_path = os.path.join(base, "review_feed.parquet")
+    biz = os.path.join(base, "businesses.parquet")
+    out = os.path.join(scratch, "feed-top")
+    main(["--input-format", "parquet", "feed-top-rated", feed_path, biz, out])
+    got = lines_of(out)
+    assert len(got) == 10 and [l.split("\t")[0] for l in got] == sorted(l.split("\t")[0] for l in got)
+    q = os.path.join(scratch, "quarantine")
+    main(["quarantine", feed_path, q])
+    assert_same_rows(spark.read.parquet(q), base, reference_sql("quarantine_review_feed"))
+
+
+def test_ingest_stream_job_runs_once(spark, scratch):
+    from kithweave.plans import reference_sql
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), "sf0.001")
+    landing = os.path.join(scratch, "landing")
+    spark.read.parquet(os.path.join(base, "review_feed.parquet")).write.parquet(landing)
+    sink, side, ckpt = (os.path.join(scratch, x) for x in ("sink", "side", "ckpt"))
+    main(["ingest-stream", landing, sink, side, ckpt])
+    assert_same_rows(spark.read.parquet(sink).drop("batch_id"), base, reference_sql("read_review_feed"))

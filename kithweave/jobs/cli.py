@@ -117,6 +117,8 @@ def parser() -> argparse.ArgumentParser:
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     p.add_argument("--input-format", choices=["text", "parquet"], default="text")
+    p.add_argument("--cluster", action="store_true",
+                   help="use the settings for large inputs (see kithweave.session.CLUSTER_CONF)")
     sub = p.add_subparsers(dest="job", required=True)
 
     s = sub.add_parser("mutual-friends")
@@ -162,7 +164,7 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
-    spark = build_session(args.master, app_name=f"kithweave-{args.job}")
+    spark = build_session(args.master, app_name=f"kithweave-{args.job}", cluster=args.cluster)
     args.run(spark, args)
     return 0
 

@@ -23,18 +23,37 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large inputs (tens of terabytes on hundreds of executors). Shuffle
+# partitions start high and adaptive execution coalesces them towards 256 MB each,
+# so no reducer holds more than it can sort in memory; scan splits stay at 256 MB;
+# a partition is treated as skewed above 5x the median and 512 MB and split in joins;
+# broadcasts stay below 64 MB (sides the library broadcasts are also size-checked).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "kithweave",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None,
+                  cluster: bool = False) -> SparkSession:
     """Create (or reuse) a session with the library defaults.
 
     ``master`` is only set when given, so cluster launches keep the master chosen by
-    ``spark-submit``.
+    ``spark-submit``. ``cluster=True`` adds :data:`CLUSTER_CONF` for large inputs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in DEFAULT_CONF.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

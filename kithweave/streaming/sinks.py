@@ -20,6 +20,9 @@ from kithweave.session import path_exists, remove_path
 
 BATCH_COL = "batch_id"
 
+# Version folders written by this process; only these are ever removed again.
+_WRITTEN_HERE: set[str] = set()
+
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,7 +73,8 @@ def merge_version(batch: DataFrame, root: str, batch_id: int, keys: list[str]) -
     Update-mode aggregations emit the full new value of every key they change, so the
     version is the current state. A replayed batch rewrites its version from the
     same previous version and the same rows, so replays are harmless. Versions older
-    than the previous one are removed (this sink created them).
+    than the previous one are removed if this process wrote them; versions left by an
+    earlier run stay for the operator to prune.
     """
     spark = batch.sparkSession
     prev = f"{root}/v={batch_id - 1}"
@@ -83,9 +87,11 @@ def merge_version(batch: DataFrame, root: str, batch_id: int, keys: list[str]) -
         merged = batch
     path = f"{root}/v={batch_id}"
     merged.write.mode("overwrite").parquet(path)
+    _WRITTEN_HERE.add(path)
     old_path = f"{root}/v={batch_id - 2}"
-    if batch_id > 1 and path_exists(spark, old_path):
+    if old_path in _WRITTEN_HERE:
         remove_path(spark, old_path)
+        _WRITTEN_HERE.discard(old_path)
     return spark.read.parquet(path)
 
 

@@ -13,7 +13,7 @@ from kithweave.sources.tables import friend_lists
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
-# A small adjacency file; "7" lists nobody, "9" and "10" sort as text.
+# A small adjacency file made up for the test; "7" lists nobody, "9" and "10" sort as text.
 LINES = [("1", "2,3,4,10"), ("2", "1,3,4,10"), ("3", "1,2,9"), ("4", "1,2"), ("7", ""),
          ("9", "3,10"), ("10", "1,2,9")]
 

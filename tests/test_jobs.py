@@ -23,6 +23,7 @@ def write(folder: str, name: str, lines: list[str]) -> str:
     return path
 
 
+# Adjacency lines made up for the test.
 ADJ = ["1\t2,3,4,10", "2\t1,3,4,10", "3\t1,2,9", "4\t1,2", "7\t", "9\t3,10", "10\t1,2,9"]
 
 
@@ -63,6 +64,7 @@ def test_pair_files_job(spark, scratch):
 
 
 def test_review_jobs(spark, scratch):
+    # Review and business lines made up for the test.
     rev = write(scratch, "rev.txt", ["r1::u1::b1::5.0", "r2::u2::b1::4.0", "r3::u1::b2::5.0",
                                      "r4::u3::b3::2.0", "r5::u1::b1::5.0", "r6::u2::b9::5.0",
                                      "r7::u3::b4::3.0"])

@@ -12,6 +12,7 @@ from kithweave.plans import review_queries as rq
 from kithweave.sources.tables import reviews
 from tests.conftest import data_root
 
+# Reviews and businesses made up for the test.
 REVIEWS = [("r1", "u1", "b1", 5.0), ("r2", "u2", "b1", 4.0), ("r3", "u1", "b2", 5.0),
            ("r4", "u3", "b3", 2.0), ("r5", "u1", "b1", 5.0), ("r6", "u2", "b9", 5.0),
            ("r7", "u3", "b4", 3.0)]

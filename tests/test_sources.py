@@ -20,6 +20,7 @@ def write_lines(folder: str, name: str, lines: list[str]) -> str:
 
 
 def test_adjacency_lines(spark, scratch):
+    # Irregular adjacency lines made up for the test.
     path = write_lines(scratch, "adj.txt", ["1\t2,3", "8", "5\t6,6,,5", "5\t7", "", "9\t"])
     adj = text.read_adjacency_lines(spark, path)
     sets = {r.user_id: list(r.friends) for r in graph.friend_sets(adj).collect()}
@@ -27,6 +28,7 @@ def test_adjacency_lines(spark, scratch):
 
 
 def test_review_lines_modes(spark, scratch):
+    # Review lines made up for the test, some deliberately malformed.
     path = write_lines(scratch, "rev.txt", [
         "r1::u1::b1::5.0", "r8::u1::b1", "r8::u1::b1::five", "r9::u1::b1::4.0::extra", " 4 "])
     dropped = text.read_review_lines(spark, path, on_error="drop").collect()

@@ -13,6 +13,8 @@ Jobs
   ratings-in-area  BUSINESSES REVIEWS OUT [--area TEXT]
                                         ratings of an area's businesses -> 'user<TAB>stars', by user
   feed-top-rated   FEED BUSINESSES OUT  top-rated job over landed lines (invalid lines dropped)
+  read-feed        FEED OUT [--strict]  typed rows of the valid landed lines (Parquet); with
+                                        --strict any invalid line fails the job, writing nothing
   quarantine       FEED OUT             rejected landed lines with their reason (Parquet)
   ingest-stream    LANDING SINK QUARANTINE CHECKPOINT [--every SECONDS]
                                         continuous ingest of landed line files
@@ -98,6 +100,15 @@ def feed_top_rated(spark, a) -> None:
                      single_file=True)
 
 
+def read_feed(spark, a) -> None:
+    lines = _feed(spark, a.feed)
+    if a.strict:
+        bad = feed.first_invalid_line(lines)
+        if bad is not None:
+            raise SystemExit(f"invalid review line {bad[0]}:{bad[1]} ({bad[2]}); nothing written")
+    feed.valid_feed_rows(lines).write.mode("overwrite").parquet(a.output)
+
+
 def quarantine(spark, a) -> None:
     feed.rejected_feed_rows(_feed(spark, a.feed)).write.mode("overwrite").parquet(a.output)
 
@@ -149,6 +160,10 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--k", type=int, default=10)
     s.set_defaults(run=feed_top_rated)
 
+    s = sub.add_parser("read-feed")
+    s.add_argument("feed"), s.add_argument("output"), s.add_argument("--strict", action="store_true")
+    s.set_defaults(run=read_feed)
+
     s = sub.add_parser("quarantine")
     s.add_argument("feed"), s.add_argument("output")
     s.set_defaults(run=quarantine)

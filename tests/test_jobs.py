@@ -110,3 +110,18 @@ def test_ingest_stream_job_runs_once(spark, scratch):
     sink, side, ckpt = (os.path.join(scratch, x) for x in ("sink", "side", "ckpt"))
     main(["ingest-stream", landing, sink, side, ckpt])
     assert_same_rows(spark.read.parquet(sink).drop("batch_id"), base, reference_sql("read_review_feed"))
+
+
+def test_strict_feed_job_writes_nothing(spark, scratch):
+    import pytest
+
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), "sf0.001")
+    feed_path = os.path.join(base, "review_feed.parquet")
+    out = os.path.join(scratch, "strict")
+    with pytest.raises(SystemExit, match="invalid review line"):
+        main(["read-feed", feed_path, out, "--strict"])
+    assert not os.path.exists(out)
+    main(["read-feed", feed_path, out])
+    assert spark.read.parquet(out).count() > 0

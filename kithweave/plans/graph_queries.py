@@ -189,8 +189,9 @@ def mutual_friends_by_pair_files(spark: SparkSession, base: str, out_dir: str |
                                  n: int = 8) -> DataFrame:
     """Write common friends of all reciprocal pairs as ``n`` keyed text files.
 
-    Every pair's line lands in exactly one file (hash partitioning on the pair) and
-    lines are sorted by pair within each file. The folder is replaced. The returned
+    Every pair's line lands in exactly one file (hash partitioning on the pair into
+    ``n`` buckets, one file per non-empty bucket) and lines are sorted by pair within
+    each file. The folder is replaced. The returned
     rows are read back from the written files, so they show exactly what was written.
     """
     from kithweave.operators.relational import cluster_by_pair

@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -85,7 +86,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="kithweave-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -128,10 +130,23 @@ class StateTables:
             self.drop_older(max(keep, 1))
         return self.spark.read.parquet(path)
 
+    def result(self, df):
+        """The rows of ``df`` as a DataFrame that needs none of these tables any more.
+
+        It is checkpointed, and all tables of this object go. Spark's cleaner removes the
+        checkpoint itself once no DataFrame refers to it (see
+        ``spark.cleaner.referenceTracking.cleanCheckpoints`` in :data:`DEFAULT_CONF`).
+        """
+        checkpoint_root(self.spark)
+        out = self.put(df, keep=None).checkpoint()
+        self.drop_older(0)
+        return out
+
     def drop_older(self, keep: int) -> None:
-        for path in self.written[:-keep]:
+        old = self.written[:len(self.written) - keep] if keep else self.written
+        for path in old:
             remove_path(self.spark, path)
-        self.written = self.written[-keep:]
+        self.written = self.written[len(old):]
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -27,7 +27,9 @@ PASSAGE_WORDS = 48
 STRIDE = 16
 ITEMS_AT_ONCE = 250
 SPARE_RANK = 56  # singular vectors beyond one for each item
-RARE_WORDS = 10  # of an item that carry its vector
+RARE_WORDS = 10  # of an item carry its vector at most,
+LEAST_WORDS = 6  # and at least, however common they are;
+RARE = 3.0  # the others have this inverse document frequency or more
 MIN_HITS = 4  # such words in a passage that is looked at
 MIN_COSINE = 0.4
 FULL_MATCH = 0.8
@@ -223,7 +225,8 @@ def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
         rare = set()
         for item in of_item:
             own = np.unique(np.searchsorted(every, item))
-            rare.update(own[np.argsort(-idf[own], kind="stable")[:RARE_WORDS]].tolist())
+            own = own[np.argsort(-idf[own], kind="stable")[:RARE_WORDS]]
+            rare.update(own[(idf[own] >= RARE) | (np.arange(len(own)) < LEAST_WORDS)].tolist())
         keep = np.array(sorted(rare))
         yield Items([rows.column("item_id")[i].as_py() for i in full], of_item, Vocabulary(every[keep]), idf[keep])
 

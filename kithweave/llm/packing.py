@@ -15,6 +15,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from kithweave.session import StateTables
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 2048
 PACKER_SEQUENCES = 16384
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -44,19 +45,41 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.mark, self.mark_text = next((i, t.content) for i, t in sorted(special.items()))
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        parts = text.replace("\n", " ").split(" ")
-        new = list({w for w in parts if w not in self.known})
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known = {}
-                new = list(set(parts))
-            for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.asarray(ids.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, parts))
+    def _ids(self, text: str) -> np.ndarray:
+        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode all new words in one call, told apart by a special token between them."""
+        plain = [w for w in new if self.mark_text not in w]
+        ids = self._ids(self.mark_text.join(plain))
+        ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
+        start, data = 0, ids.tobytes()
+        for word, end in zip(plain, ends):
+            self.known[word] = data[4 * start:4 * end]
+            start = end + 1
+        for word in new:
+            if self.mark_text in word:
+                self.known[word] = self._ids(word).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        words = {w for p in parts for w in p}
+        if len(self.known) + len(words) > CACHED_WORDS:
+            self.known = {}
+        if new := [w for w in words if w not in self.known]:
+            self._learn(new)
+        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordTokenizer(vocabulary)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, separator: int = 0,
@@ -68,11 +91,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, separator: int = 0,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(vocabulary.value)
+        tokenizer = _tokenizer(vocabulary.value)
         for batch in slices(batches):
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = tokenizer.encode(text or "") + end
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))

@@ -14,6 +14,7 @@ from kithweave.llm.packing import pack_documents
 from kithweave.llm.paragraphs import repeated_passages
 from kithweave.llm.quality_classifier import score_quality, train_classifier
 from kithweave.llm.quality_rules import quality_rules
+from kithweave.llm.repeated_bytes import remove_repeated_bytes
 from kithweave.llm.sharding import place_in_shards
 from kithweave.llm.url_filters import filter_urls
 from kithweave.session import table_path
@@ -86,3 +87,8 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
 def document_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return pack_documents(read(spark, base, "documents"), tokenizer_path())
+
+
+def document_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without byte strings that stand elsewhere too."""
+    return remove_repeated_bytes(read(spark, base, "documents")).drop("kept")

@@ -29,9 +29,10 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
     """A stream of the Parquet files landing in ``path``, oldest first.
 
     New files are picked up while the query runs; ``max_files_per_trigger`` bounds a
-    micro-batch so a backlog is worked off in arrival order.
+    micro-batch so a backlog is worked off in arrival order. No file is too old to be read:
+    one that was dated long before the others still counts when it lands.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -237,8 +237,9 @@ def city_state(address: Column) -> Column:
     separator; the city is the last run of capitalised words before ", ST", or, for an
     all-lowercase address, the words after a street-type suffix. City names are
     compared case- and space-insensitively, so the city is returned in lower case with
-    single spaces.
+    single spaces. No-break and other wide spaces count as spaces.
     """
+    address = F.regexp_replace(address, r"\h+", " ")
     head = F.regexp_extract(address, r"\A(.*), ([A-Z]{2}) [0-9]{5}(-[0-9]{4})?\s*\z", 1)
     state = F.regexp_extract(address, r"\A(.*), ([A-Z]{2}) [0-9]{5}(-[0-9]{4})?\s*\z", 2)
     capital = F.regexp_extract(head, r"([A-Z][a-zà-ÿ'.-]*(?:\s+[A-Z][a-zà-ÿ'.-]*)*)\s*\z", 1)

@@ -59,12 +59,13 @@ def test_category_and_city_parsing(spark):
     df = spark.createDataFrame([
         ("List(Repairs, Parts & Service, Italian)", "7310 Lantern LnThe StripPhoenix, AZ 85088"),
         ("List()", "4 Oak Stpalo alto, CA 94301"),
-        ("List(Thrift, Resale & Swap)", "3915 Maple DrLas Vegas, NV 89173")], "c string, a string")
+        ("List(Thrift, Resale & Swap)", "3915 Maple DrLas Vegas, NV 89173"),
+        ("List()", "12 Elm AvePalo\u00a0Alto, CA 94301")], "c string, a string")
     rows = df.select(rv.category_names(F.col("c")).alias("n"), rv.city_state(F.col("a")).alias("p")).collect()
     assert list(rows[0].n) == ["Repairs, Parts & Service", "Italian"]
     assert list(rows[1].n) == [] and list(rows[2].n) == ["Thrift, Resale & Swap"]
     assert (rows[0].p.city, rows[0].p.state) == ("phoenix", "AZ")
-    assert (rows[1].p.city, rows[2].p.city) == ("palo alto", "las vegas")
+    assert [r.p.city for r in rows[1:]] == ["palo alto", "las vegas", "palo alto"]
 
 
 def test_rating_prediction_beats_mean(spark):

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A join side is broadcast only when a count shows it has at most this many rows.
+# A join side is broadcast only when it is shown to have at most this many rows and bytes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
@@ -25,16 +26,16 @@ def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     """Mark ``side`` for broadcast only when its size is proven small.
 
     ``known_rows`` is a bound the caller can prove (for example the k of a top-k);
-    without one the side is counted, which runs it once and suits filtered or
-    aggregated sides whose size is not known in advance. Larger sides are left to a
-    shuffle join (with AQE's skew splitting), so the plan stays correct whatever the
-    data size.
+    without one its rows and bytes are summed per task, which runs the side once and
+    suits filtered or aggregated sides whose size is not known in advance. Larger sides
+    are left to a shuffle join (with AQE's skew splitting), so the plan stays correct
+    whatever the data size.
     """
     if known_rows is not None and known_rows <= max_rows:
         return F.broadcast(side)
-    if side.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
-    return side
+    width = F.octet_length(F.to_json(F.struct(*side.columns)))
+    rows, size = side.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(side) if rows <= max_rows and size <= BROADCAST_BYTES else side
 
 
 def semi_join_small(facts: DataFrame, keys: DataFrame, on: str | list[str],

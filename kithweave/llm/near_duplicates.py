@@ -102,7 +102,7 @@ def estimated_similarity(a: str, b: str):
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, state: StateTables, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose full shingle sets are similar enough."""
+    """Those rows of ``pairs(a, b, ...)`` whose full shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = state.put(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"),
                      keep=None)
@@ -110,17 +110,17 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, state: StateTables, percent: i
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b"))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     total = F.size("shingles_a") + F.size("shingles_b")
-    return both.where(shared * (100 + percent) >= total * percent).select("a", "b")
+    return both.where(shared * (100 + percent) >= total * percent).select(*pairs.columns)
 
 
-def _links_across(apart: DataFrame, docs: DataFrame, state: StateTables, close, percent: int,
-                  links: DataFrame) -> DataFrame | None:
-    """``links`` and all others between components that meet in a band; None if there are none.
+def _links_across(apart: DataFrame, docs: DataFrame, state: StateTables, close, percent: int) -> DataFrame | None:
+    """Links between the labels ``a`` and ``b`` of components that meet in a band; None if there are none.
 
     ``apart`` holds the bands in which several components meet. At least one end of a
     missing link lies outside the band's main component, so only those rows look for
     partners by their signatures. Documents with a partner are then joined on their rarest
-    shingles, which finds every link but few of the pairs that only resemble each other.
+    shingles, which finds every link but few of the pairs that only resemble each other:
+    where the first shingle two sets share stands late in one of them, too few follow it.
     """
     def side(rows: DataFrame, x: str) -> DataFrame:
         return rows.select(*(F.col(c).alias(f"{c}_{x}") for c in rows.columns))
@@ -143,12 +143,16 @@ def _links_across(apart: DataFrame, docs: DataFrame, state: StateTables, close,
     first = (sets.join(sets.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1"), "shingle", "left")
              .withColumn("uses", F.coalesce("uses", F.lit(1))).withColumn("place", F.row_number().over(rare))
              .where(F.col("uses") > 1).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-             .select("doc_id", "shingle").join(near, "doc_id"))
+             .select("doc_id", "shingle", "n", "place").join(near, "doc_id"))
     first = state.put(first, keep=None)
+    most_shared = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + 1
+    enough = most_shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
     pairs = (side(first, "a").join(side(first, "b"), (F.col("shingle_a") == F.col("shingle_b"))
-                                   & (F.col("label_a") < F.col("label_b")))
-             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    return state.put(_confirmed(pairs, docs, state, percent).union(links), keep=None)
+                                   & (F.col("label_a") < F.col("label_b")) & enough)
+             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "label_a", "label_b").distinct())
+    found = state.put(_confirmed(state.put(pairs, keep=None), docs, state, percent)
+                      .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct(), keep=None)
+    return None if found.isEmpty() else found
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -195,9 +199,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("groups"))
             .where("groups > 1").select("band", "main"))
     apart = state.put(labelled.join(main, "band").join(packed, "doc_id"), keep=None)
-    links = _links_across(apart, docs, state, close, percent, links)
-    if links is not None:
-        groups = component_labels(links, "near-duplicate-groups")
+    across = _links_across(apart, docs, state, close, percent)
+    if across is not None:
+        merged = component_labels(across, "near-duplicate-groups").toDF("merged", "top")
+        # A document without a link so far is its own label and has no row in ``groups`` yet.
+        alone = merged.join(groups, merged["merged"] == groups["id"], "left_anti").select(F.col("merged").alias("id"), F.col("top").alias("label"))
+        groups = (groups.join(merged, groups["label"] == merged["merged"], "left")
+                  .select("id", F.coalesce("top", "label").alias("label")).union(alone))
     component = F.coalesce("label", "doc_id")
     return state.result(
         features.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")

@@ -68,18 +68,38 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates(docs, empty, texts):
+def near_groups(texts) -> tuple[dict[int, set], dict[int, int]]:
+    """Shingle sets, and the least linked id of each, by comparing all pairs."""
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
     sets = {i: shingles(t) for i, t in texts if i is not None}
+    links = []
+    for a, b in combinations(sorted(sets), 2):
+        shared = len(sets[a] & sets[b])
+        if shared and 100 * shared >= 75 * len(sets[a] | sets[b]):
+            links.append((a, b))
     label = {i: i for i in sets}
     for _ in sets:
-        for a, b in combinations(sorted(sets), 2):
-            shared = len(sets[a] & sets[b])
-            if shared and 100 * shared >= 75 * len(sets[a] | sets[b]):
-                label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return sets, label
+
+
+def test_near_duplicates_of_a_large_edited_group(spark):
+    draw, base = random.Random(5), prose(20, 150)
+    texts = [(i, edited(base, draw.sample(range(150), draw.randint(2, 14)))) for i in range(250)]
+    # Later texts end early, so sizes differ too.
+    texts = [(i, re.sub("changed", f"changed{i}", t)[:len(t) - 4 * max(0, i - 150)]) for i, t in texts]
+    _, label = near_groups(texts)
+    assert len(set(label.values())) > 5
+    got = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == label
+
+
+def test_near_duplicates(docs, empty, texts):
+    sets, label = near_groups(texts)
     rows = near_duplicates(docs).collect()
     assert len(rows) == len(texts)
     for r in rows:

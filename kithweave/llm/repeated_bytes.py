@@ -97,7 +97,7 @@ def _intervals(run: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of a bucket; all windows of its first and last anchor, to compare across."""
+    """Repeated windows of a bucket; distinct windows of its first and last anchor, to compare across."""
     def compare(table: pa.Table, edge: list[int]) -> pa.RecordBatch:
         batch = table.combine_chunks().to_batches()[0]
         data, offsets = text_bytes(batch.column("text"))
@@ -112,6 +112,11 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = np.flatnonzero(np.isin(anchor, edge)[run])
         key = span_hash(prefix_hash(data), suffix[open_], suffix[open_] + LENGTH)
         half = span_hash(prefix_hash(data), suffix[open_], suffix[open_] + LENGTH // 2)
+        # Equal windows here are repeats already; one of them stands for all in other buckets.
+        order = np.lexsort((half, key))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(key[order]) != 0) | (np.diff(half[order]) != 0)
+        open_, key, half = (x[order[new]] for x in (open_, key, half))
         rows, at = np.concatenate((rows, run[open_])), np.concatenate((at, offset[open_]))
         sure = np.arange(len(rows)) < len(n)
         return pa.RecordBatch.from_arrays(

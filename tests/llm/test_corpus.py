@@ -110,7 +110,18 @@ def test_near_duplicates(docs, empty, texts):
     assert near_duplicates(empty).count() == 0
 
 
+def test_repeated_bytes_of_a_group_over_many_buckets(spark):
+    draw, base = random.Random(6), prose(21, 150)
+    texts = [(i, edited(base, draw.sample(range(150), draw.randint(0, 5)))) for i in range(60)]
+    check_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), texts)
+
+
 def test_repeated_bytes(docs, empty, texts):
+    check_repeated_bytes(docs, texts)
+    assert remove_repeated_bytes(empty).count() == 0
+
+
+def check_repeated_bytes(docs, texts) -> None:
     data = [(i, (t or "").encode()) for i, t in texts]
     uses = Counter(b[i:i + LENGTH] for _, b in data for i in range(len(b) - LENGTH + 1))
     expected = []
@@ -123,7 +134,6 @@ def test_repeated_bytes(docs, empty, texts):
         expected.append((doc_id or 0, len(b), int(gone.sum()), hashlib.sha256(left).hexdigest()))
     got = [(r.doc_id or 0, r.n_bytes, r.n_removed, r.kept_sha256) for r in remove_repeated_bytes(docs).collect()]
     assert sorted(got) == sorted(expected)
-    assert remove_repeated_bytes(empty).count() == 0
 
 
 def test_equal_suffixes():

@@ -10,8 +10,9 @@ anchors, and neighbouring windows share one, so a run of windows costs one row.
 3. What is left lies at the edges of repeats. Those runs are range-partitioned by anchor
    with sampled splitters; in each bucket the suffixes are sorted by multikey quicksort,
    eight bytes at a time, and suffixes that stay equal for 200 bytes are repeats.
-4. An anchor that a splitter cuts, because many runs have it, is compared across buckets by
-   the hashes of its windows.
+4. Splitters fall between anchors, so that an anchor's runs meet in one bucket. Only an
+   anchor with more text than a bucket may hold is cut, and compared across buckets by the
+   hashes of its windows.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from kithweave.session import StateTables
 LENGTH = 200
 ANCHOR = 64
 BUCKET_BYTES = 1 << 20
+WHOLE_ANCHOR_BYTES = 4 * BUCKET_BYTES  # an anchor with more text is spread over buckets
 
 _PLACE = "doc_id long, text_key int, start int"
 _RUNS = f"anchor long, run long, {_PLACE}, windows int"
@@ -97,7 +99,7 @@ def _intervals(run: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of a bucket; distinct windows of its first and last anchor, to compare across."""
+    """Repeated windows of a bucket; distinct windows of the spread anchors at its ends, to compare across."""
     def compare(table: pa.Table, edge: list[int]) -> pa.RecordBatch:
         batch = table.combine_chunks().to_batches()[0]
         data, offsets = text_bytes(batch.column("text"))
@@ -109,7 +111,8 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = np.unique(anchor, return_inverse=True)[1]
         found = equal_suffixes(data, suffix, group[run])
         rows, at, n = _intervals(run[found], offset[found])
-        open_ = np.flatnonzero(np.isin(anchor, edge)[run])
+        spread = batch.column("part").is_valid().to_numpy(zero_copy_only=False)
+        open_ = np.flatnonzero((spread & np.isin(anchor, edge))[run])
         key = span_hash(prefix_hash(data), suffix[open_], suffix[open_] + LENGTH)
         half = span_hash(prefix_hash(data), suffix[open_], suffix[open_] + LENGTH // 2)
         # Equal windows here are repeats already; one of them stands for all in other buckets.
@@ -156,12 +159,12 @@ def _run_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc_id, key, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text", "runs"))):
             data = text.encode()
-            rows += [(r["anchor"], r["run"], doc_id, key, r["start"], data[r["start"]:r["start"] + r["windows"] - 1 + LENGTH])
+            rows += [(r["anchor"], r["part"], doc_id, key, r["start"], data[r["start"]:r["start"] + r["windows"] - 1 + LENGTH])
                      for r in runs]
         if rows:
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             names=["anchor", "run", "doc_id", "text_key", "start", "text"])
+                                             names=["anchor", "part", "doc_id", "text_key", "start", "text"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,15 +211,19 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     again = runs.join(texts.where("n > 1").select("anchor", "run"), ["anchor", "run"], "left_semi").select(
         "doc_id", "text_key", "start", "windows")
     # Anchors with several texts, at least one of which stands in one place only.
-    mixed = texts.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"), F.min("n").alias("least")).where("texts > 1 and least = 1")
-    wanted = (texts.join(mixed.select("anchor"), "anchor", "left_semi")
+    mixed = (texts.groupBy("anchor")
+             .agg(F.count(F.lit(1)).alias("texts"), F.min("n").alias("least"),
+                  F.sum(F.col("place.windows") + LENGTH - 1).alias("bytes"))
+             .where("texts > 1 and least = 1"))
+    part = F.when(F.col("bytes") > WHOLE_ANCHOR_BYTES, F.col("run")).alias("part")  # null: the anchor stays whole
+    wanted = (texts.join(mixed.select("anchor", "bytes"), "anchor")
               .select(F.col("place.doc_id").alias("of_doc"), F.col("place.text_key").alias("of_key"),
-                      F.struct("anchor", "run", "place.start", "place.windows").alias("r"))
+                      F.struct("anchor", part, "place.start", "place.windows").alias("r"))
               .groupBy("of_doc", "of_key").agg(F.collect_list("r").alias("runs")))
     same = docs["doc_id"].eqNullSafe(F.col("of_doc")) & (docs["text_key"] == F.col("of_key"))
     edges = state.put(docs.join(wanted, same).select("doc_id", "text_key", "text", "runs")
-                      .mapInArrow(_run_texts, f"anchor long, run long, {_PLACE}, text binary"), keep=None)
-    sorted_ = state.put(edges.repartitionByRange(F.col("anchor"), F.col("run")).sortWithinPartitions("anchor", "run")
+                      .mapInArrow(_run_texts, f"anchor long, part long, {_PLACE}, text binary"), keep=None)
+    sorted_ = state.put(edges.repartitionByRange(F.col("anchor"), F.col("part")).sortWithinPartitions("anchor", "part")
                         .mapInArrow(_sort_bucket, _WINDOWS), keep=None)
     across = sorted_.where("not sure")
     repeated = across.groupBy("key_a", "key_b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key_a", "key_b")

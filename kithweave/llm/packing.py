@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -37,43 +38,60 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordTokenizer:
     """Token ids of whole texts, with the ids of words seen before kept at hand.
 
-    For tokenizers that drop white space and never join characters across it: the ids of
-    a text are then the ids of its words in order. At most ``CACHED_WORDS`` are kept.
+    For tokenizers that ignore case, drop white space and never join characters across it:
+    the ids of a text are then the ids of its words in order. They must also end a token
+    where a letter or digit meets punctuation, so a word and the comma after it are learned
+    apart. About ``CACHED_WORDS`` words and as many parts of words are kept at most.
     """
 
+    #: Upper case to lower case, and line ends to spaces.
+    FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\n", b"abcdefghijklmnopqrstuvwxyz ")
+    #: Before punctuation that follows a letter or digit.
+    WORD_END = re.compile(r"(?<=[0-9a-zß-öø-ÿ])(?=[!-/:-@\[-`{-~])")
+    #: Combining marks, which may join a small letter but not its capital.
+    MARKS = (b"\xcc", b"\xcd")
+
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         special = self.tokenizer.get_added_tokens_decoder()
         self.mark, self.mark_text = next((i, t.content) for i, t in sorted(special.items()))
-        self.known: dict[str, bytes] = {}
+        self.special = [t.content.lower().encode() for t in special.values()]
+        self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode all new words in one call, told apart by a special token between them."""
-        plain = [w for w in new if self.mark_text not in w]
-        ids = self._ids(self.mark_text.join(plain))
-        ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
-        start, data = 0, ids.tobytes()
-        for word, end in zip(plain, ends):
-            self.known[word] = data[4 * start:4 * end]
-            start = end + 1
-        for word in new:
-            if self.mark_text in word:
-                self.known[word] = self._ids(word).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        words = {w for p in parts for w in p}
-        if len(self.known) + len(words) > CACHED_WORDS:
+        return np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode the unknown parts of new words in one call, told apart by a special token."""
+        split = [self.WORD_END.split(word.decode()) for word in new]
+        if parts := list({p for word in split for p in word if p not in self.parts}):
+            ids = self._ids(self.mark_text.join(parts))
+            ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
+            start, data = 0, ids.tobytes()
+            for part, end in zip(parts, ends):
+                self.parts[part] = data[4 * start:4 * end]
+                start = end + 1
+        for word, of in zip(new, split):
+            self.known[word] = b"".join([self.parts[p] for p in of])
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each UTF-8 text."""
+        folded = [text.translate(self.FOLD) for text in texts]
+        # Where case or a special token's text matters, the text is encoded as it stands.
+        whole = [any(m in text for m in (*self.MARKS, *self.special)) for text in folded]
+        words = [[] if w else text.split(b" ") for text, w in zip(folded, whole)]
+        distinct = set().union(*words)
+        if len(self.known) + len(distinct) > CACHED_WORDS:
             self.known = {}
-        if new := [w for w in words if w not in self.known]:
+        if len(self.parts) > CACHED_WORDS:
+            self.parts = {}
+        if new := [w for w in distinct if w not in self.known]:
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        return [self._ids(text.decode()).tobytes() if w else b"".join(map(self.known.__getitem__, of))
+                for text, w, of in zip(texts, whole, words)]
 
 
 @lru_cache(maxsize=1)
@@ -94,7 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, separator: int = 0,
         tokenizer = _tokenizer(vocabulary.value)
         for batch in slices(batches):
             rows: list[tuple] = []
-            texts = [text or "" for text in batch.column("text").to_pylist()]
+            texts = [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):

@@ -39,6 +39,15 @@ def friend_arcs(adj: DataFrame) -> DataFrame:
             .distinct())
 
 
+def friendship_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Listed friendships that only one of two snapshots has: 'added' or 'removed'."""
+    both = (friend_arcs(before).withColumn("change", F.lit("removed"))
+            .unionByName(friend_arcs(after).withColumn("change", F.lit("added"))))
+    return (both.groupBy("user_id", "friend_id")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("change").alias("change"))
+            .where("_n = 1").drop("_n"))
+
+
 def members(adj: DataFrame) -> DataFrame:
     """Distinct ids that have at least one adjacency row."""
     return adj.select("user_id").distinct()

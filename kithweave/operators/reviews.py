@@ -284,24 +284,72 @@ def rating_by_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
                  (F.sum("star_sum") / F.sum("rated")).alias("avg_stars")))
 
 
-def co_reviewed_pairs(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """The k business pairs with the most distinct shared reviewers.
+def _top_shared_pairs(reviews: DataFrame, group: str, item: str, k: int, left: str,
+                      right: str, count: str) -> DataFrame:
+    """The k pairs of ``item`` that meet in the most distinct ``group`` values.
 
-    The reviewer graph has the shape of the friendship graph (reviewer = member,
-    business = friend), so the pruned exact pair ranking applies: only businesses
-    with at least tau distinct reviewers are paired, tau a proven lower bound of the
-    k-th best count. A heavy reviewer's business set is split into hash blocks.
+    Reviews have the shape of the friendship graph, so the pruned exact pair ranking
+    applies: only items in at least tau groups are paired, tau a proven lower bound of
+    the k-th best count. A large group is split into hash blocks.
     """
     from kithweave.operators.graph import top_pairs_by_common_groups
     from kithweave.operators.pairs import pairs_within_groups
 
-    inc = (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-           .select("user_id", "business_id").distinct())
-    ranked = top_pairs_by_common_groups(inc, "user_id", "business_id", k, "business_a",
-                                        "business_b", "shared_reviewers")
+    inc = _incidence(reviews)
+    ranked = top_pairs_by_common_groups(inc, group, item, k, left, right, count)
     if ranked is None:
-        ranked = (pairs_within_groups(inc, "user_id", "business_id", "business_a", "business_b")
-                  .groupBy("business_a", "business_b")
-                  .agg(F.count(F.lit(1)).alias("shared_reviewers"))
-                  .orderBy(F.desc("shared_reviewers"), "business_a", "business_b").limit(k))
+        ranked = (pairs_within_groups(inc.select(group, item), group, item, left, right)
+                  .groupBy(left, right).agg(F.count(F.lit(1)).alias(count))
+                  .orderBy(F.desc(count), left, right).limit(k))
     return ranked
+
+
+def _incidence(reviews: DataFrame) -> DataFrame:
+    """Distinct (user_id, business_id) of all reviews that name both."""
+    return (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+            .select("user_id", "business_id").distinct())
+
+
+def co_reviewed_pairs(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The k business pairs with the most distinct shared reviewers."""
+    return _top_shared_pairs(reviews, "user_id", "business_id", k,
+                             "business_a", "business_b", "shared_reviewers")
+
+
+def similar_reviewers(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The k reviewer pairs with the most businesses in common."""
+    return _top_shared_pairs(reviews, "business_id", "user_id", k,
+                             "user_a", "user_b", "shared_businesses")
+
+
+def also_reviewed(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """For each business, the k others with the most shared reviewers, ranked from 1."""
+    from kithweave.operators.graph import both_ways
+    from kithweave.operators.pairs import pairs_within_groups
+
+    counts = (pairs_within_groups(_incidence(reviews), "user_id", "business_id", "first_id", "second_id")
+              .groupBy("first_id", "second_id").agg(F.count(F.lit(1)).alias("shared_reviewers")))
+    best = Window.partitionBy("business_id").orderBy(F.desc("shared_reviewers"), "other_id")
+    return (both_ways(counts, "first_id", "second_id", "business_id", "other_id", ["shared_reviewers"])
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
+
+
+DRIFT_MICROS = 90 * 24 * 3600 * 1_000_000
+
+
+def rating_drift(reviews: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Mean stars of each business in the 90 days before ``as_of`` against its earlier mean.
+
+    ``as_of`` defaults to the latest review time; later reviews do not count.
+    """
+    end = F.lit(as_of).cast("timestamp") if as_of else reviews.agg(F.max("reviewed_at")).scalar()
+    rated = (reviews.where(F.col("business_id").isNotNull() & F.col("stars").isNotNull())
+             .select("business_id", "stars", (F.unix_micros(end) - F.unix_micros("reviewed_at")).alias("age"))
+             .where("age >= 0"))
+    recent = F.when(F.col("age") < DRIFT_MICROS, F.col("stars"))
+    earlier = F.when(F.col("age") >= DRIFT_MICROS, F.col("stars"))
+    return (rated.groupBy("business_id")
+            .agg(F.avg(recent).alias("recent_avg"), F.avg(earlier).alias("earlier_avg"),
+                 F.count(recent).alias("recent_rows"), F.count(earlier).alias("earlier_rows"))
+            .select("business_id", "recent_avg", "earlier_avg",
+                    (F.col("recent_avg") - F.col("earlier_avg")).alias("drift"), "recent_rows", "earlier_rows"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithweave.operators import graph, iterative, sketches
-from kithweave.sources.tables import friend_lists
+from kithweave.sources.tables import friend_lists, read_table
 
 # The member whose distances the separation query reports by default: the first hub.
 DEFAULT_SOURCE = "0"
@@ -216,3 +216,8 @@ def read_pair_lines(spark: SparkSession, path: str) -> DataFrame:
         lst.alias("mutual_friends"),
         F.when(lst == "", F.lit(0)).otherwise(F.size(F.split(lst, ",", -1))).cast("long")
         .alias("mutual_count"))
+
+
+def friendship_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Friendships added to or removed from members' lists since the first snapshot."""
+    return graph.friendship_changes(friend_lists(spark, base), read_table(spark, base, "friend_lists_later"))

@@ -163,3 +163,18 @@ def predict_review_stars(spark: SparkSession, base: str, cutoff: str = PREDICTIO
     mu, bu, bi = fit_rating_offsets(train)
     pairs = test.select("user_id", "business_id").distinct()
     return predict_ratings(pairs, mu, bu, bi)
+
+
+def reviewer_similarity_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k reviewer pairs with the most businesses in common, to spot rings of accounts."""
+    return rv.similar_reviewers(reviews(spark, base), k)
+
+
+def also_reviewed_businesses(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """For each business, the k others that most of its reviewers also reviewed."""
+    return rv.also_reviewed(reviews(spark, base), k)
+
+
+def business_rating_drift(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    """Mean stars of the last 90 days against the earlier mean, for rating-change alerts."""
+    return rv.rating_drift(reviews(spark, base), as_of)

@@ -41,6 +41,7 @@ REVIEW_FEED = T.StructType([
 
 SCHEMAS = {
     "friend_lists": FRIEND_LISTS,
+    "friend_lists_later": FRIEND_LISTS,
     "reviews": REVIEWS,
     "businesses": BUSINESSES,
     "review_feed": REVIEW_FEED,

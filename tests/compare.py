@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("friend_lists", "reviews", "businesses", "review_feed")
+TABLES = ("friend_lists", "friend_lists_later", "reviews", "businesses", "review_feed")
 
 
 def duckdb_rows(base: str, sql: str) -> pd.DataFrame:

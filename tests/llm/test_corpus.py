@@ -17,6 +17,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from kithweave.llm import repeated_bytes
 from kithweave.llm.decontamination import common_subsequence, find_benchmark_items
 from kithweave.llm.license_scan import scan_licenses
 from kithweave.llm.near_duplicates import near_duplicates
@@ -110,7 +111,9 @@ def test_near_duplicates(docs, empty, texts):
     assert near_duplicates(empty).count() == 0
 
 
-def test_repeated_bytes_of_a_group_over_many_buckets(spark):
+@pytest.mark.parametrize("whole_bytes", [0, repeated_bytes.WHOLE_ANCHOR_BYTES])
+def test_repeated_bytes_of_a_group_over_many_buckets(spark, monkeypatch, whole_bytes):
+    monkeypatch.setattr(repeated_bytes, "WHOLE_ANCHOR_BYTES", whole_bytes)  # 0: every anchor is spread
     draw, base = random.Random(6), prose(21, 150)
     texts = [(i, edited(base, draw.sample(range(150), draw.randint(0, 5)))) for i in range(60)]
     check_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), texts)

@@ -2,8 +2,9 @@
 
 Two multinomials over hashed words and word pairs are counted on all documents: one on a
 trusted target set, one on the raw corpus. A document's score is the mean of
-log(p_target / p_raw) over its n-grams, so length does not matter. Every document gets the
-same fixed threshold; nothing is drawn at random.
+log(p_target / p_raw) over its n-grams, so length does not matter. N-grams too rare to tell
+the two apart count as neutral. Every document gets the same fixed threshold; nothing is
+drawn at random.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 
 from kithweave.llm.tokens import SPACES, mix, prefix_hash, shingles, slices, span_hash, text_bytes, words
 
-BUCKETS = 1 << 12
+#: With fewer, n-grams of good and bad texts share buckets and bad texts score near 0.
+BUCKETS = 1 << 16
+#: Neutral occurrences added to each bucket, so that a few chance ones do not sway a score.
+NEUTRAL = 30
 THRESHOLD = -0.065
 MIN_WORDS = 50
 
@@ -63,9 +67,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     raw[counted["bucket"]], target[counted["bucket"]] = counted["raw"], counted["target"]
     if not target.sum():
         return np.zeros(BUCKETS)
-    # One more occurrence, spread over all buckets in raw proportion for each of them.
-    prior = (raw + 1) / (raw.sum() + BUCKETS)
-    return np.log((target + prior * BUCKETS) / (target.sum() + BUCKETS) / prior)
+    expected = raw * (target.sum() / raw.sum())
+    return np.log((target + NEUTRAL) / (expected + NEUTRAL))
 
 
 def _repeated(keys: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kithweave.llm import repeated_bytes
 from kithweave.llm.decontamination import common_subsequence, find_benchmark_items
@@ -181,6 +182,18 @@ def test_quality_rules(docs, empty, texts):
     assert quality_rules(empty, empty).count() == 0
 
 
+def test_quality_rules_on_held_out_labels(spark):
+    """Labels left out of the trusted set: no bad text is kept and no good one rejected."""
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("documents", "labels"))
+    trusted = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    judged = quality_rules(docs, labels.where(trusted & (F.col("quality") == 1))).where("not base_failed")
+    n = {(r.quality, r.kept): r["count"] for r in
+         judged.join(labels.where(~trusted), "doc_id").groupBy("quality", "kept").count().collect()}
+    assert n[0, False] > 100 and n[1, True] > 1000
+    assert (0, True) not in n and (1, False) not in n
+
+
 def test_licenses(spark, empty):
     rows = [(1, "x all rights reserved. All  Rights-Reserved"), (2, "a\nLicensed under the Apache License, Version 2.0.\nb"),
             (3, "Licensed under CC BY-NC 4.0."), (4, None), (5, "general public licenses"), (6, "an apache landed")]

@@ -1,6 +1,6 @@
 """Repeated paragraphs across documents, found by MinHash banding and exact checks.
 
-Two kinds of paragraph are compared. A line of some length is a set of five-word shingles:
+Two kinds of paragraph are compared. A line of at least 16 words is a set of five-word shingles:
 12 minima form six bands of two, which finds a pair at a similarity of 0.75 with
 probability 0.993; lines that share a band with its first line are confirmed by exact
 Jaccard similarity and joined into components. Passages that begin or end inside a line
@@ -25,7 +25,6 @@ from kithweave.operators.components import component_labels
 from kithweave.session import StateTables
 
 SHINGLE_WORDS = 5
-LINE_WORDS = 25
 BANDS, BAND_ROWS = 6, 2
 BLOCK_WINDOW = 20
 #: Shorter repeats are common phrases and stay.
@@ -37,13 +36,13 @@ _SENTENCE_END[list(b".!?")] = True
 
 
 def _lines(data: np.ndarray, w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First and last word (exclusive) of each line with at least ``LINE_WORDS`` words."""
+    """First and last word (exclusive) of each line with at least ``MIN_WORDS`` words."""
     newlines = np.concatenate(([0], np.cumsum(data == 0x0A)))[w.start]
     new = np.ones(len(w.start), bool)
     new[1:] = (np.diff(newlines) > 0) | (np.diff(w.doc) > 0)
     begin = np.flatnonzero(new)
     end = np.append(begin[1:], len(w.start))
-    return begin[end - begin >= LINE_WORDS], end[end - begin >= LINE_WORDS]
+    return begin[end - begin >= MIN_WORDS], end[end - begin >= MIN_WORDS]
 
 
 def _blocks(data: np.ndarray, w: Words) -> tuple[np.ndarray, np.ndarray]:

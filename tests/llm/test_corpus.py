@@ -163,6 +163,15 @@ def test_repeated_passages_are_cut_once(docs, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_short_lines_repeated_between_other_text(spark):
+    """Lines of 16 to 24 words are found wherever they stand."""
+    lines = {i: prose(1000 + i, 16 + i % 9) for i in range(60)}
+    rows = [(i + 60 * copy, f"{prose(2000 + i + 60 * copy, 30)}\n{line}\n{prose(3000 + i + 60 * copy, 30)}")
+            for i, line in lines.items() for copy in (0, 1)]
+    found = {(r.doc_id, r.start, r.end) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(i + 60, 30, 46 + i % 9) for i in lines}
+
+
 def test_benchmark_items(spark, docs, empty):
     items = spark.createDataFrame([(1, ITEM), (2, prose(99, 30)), (3, None), (4, ""), (None, ITEM)], "item_id long, text string")
     rows = find_benchmark_items(docs, items).collect()

@@ -2,8 +2,8 @@
 
 Two kinds of paragraph are compared. A line of at least 16 words is a set of five-word shingles:
 12 minima form six bands of two, which finds a pair at a similarity of 0.75 with
-probability 0.993; lines that share a band with its first line are confirmed by exact
-Jaccard similarity and joined into components. Passages that begin or end inside a line
+probability 0.993; lines that share a band are confirmed by exact Jaccard similarity and
+joined into components. Passages that begin or end inside a line
 are found as blocks: texts are cut where the local word hash is least, at ends of
 sentences first, so a copied passage is cut at the same places wherever it stands, and
 equal blocks are grouped by hash.
@@ -112,19 +112,64 @@ def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "start", "shingles"])
 
 
-def _similar_lines(led: DataFrame, docs: DataFrame, state: StateTables, percent: int) -> DataFrame:
-    """Links between lines and the first lines of their bands, confirmed on full sets."""
-    pairs = state.put(led.where("line").select(F.struct("doc_id", "start").alias("b"), F.struct("first.doc_id", "first.start").alias("a"))
-                      .where("a <> b").distinct(), keep=None)
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those rows of ``pairs(a, b, ...)`` whose full shingle sets are similar enough."""
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return both.where(shared * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select(*pairs.columns)
+
+
+def _links_across(lines: DataFrame, sets: DataFrame, state: StateTables, percent: int) -> DataFrame:
+    """Links between the labels ``a`` and ``b`` of components that meet in a band.
+
+    ``lines(key, id, label)`` are the lines of all bands. Equal lines of a component are
+    compared once. Two sets this similar have one of their rarest shingles in common, and
+    it stands early enough in both for the rest to follow.
+    """
+    split = lines.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("key")
+    apart = lines.join(split, "key").select("id", "label").distinct()
+    nodes = state.put(apart.join(sets, "id").groupBy("label", "shingles").agg(F.min("id").alias("id")), keep=None)
+    each = nodes.select("id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    # A shingle that only one component has links it with no other.
+    uses = (each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"), F.min("label").alias("x"), F.max("label").alias("y"))
+            .select("shingle", "uses", (F.col("x") < F.col("y")).alias("meets")))
+    rare = Window.partitionBy("id").orderBy("uses", "shingle")
+    first = state.put(each.join(uses, "shingle").withColumn("place", F.row_number().over(rare))
+                      .where("meets").where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+                      .select("shingle", "id", "label", "n", "place"), keep=None)
+    x, y = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "label", "n", "place"))) for side in "ab")
+    most_shared = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + 1
+    pairs = (x.join(y, "shingle").where("label_a < label_b")
+             .where(most_shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "label_a", "label_b").distinct())
+    return state.put(_similar(pairs, nodes, percent).select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+                     .distinct(), keep=None)
+
+
+def _line_groups(led: DataFrame, docs: DataFrame, state: StateTables, percent: int) -> DataFrame:
+    """The least line of its component for each line that has a similar one: ``(id, label)``.
+
+    Lines are compared with the first line of each of their bands, which joins up most of a
+    group, and then with those that share a band but lie in another component.
+    """
+    lines = led.where("line").select("key", F.struct("doc_id", "start").alias("id"), F.struct("first.doc_id", "first.start").alias("a"))
+    pairs = state.put(lines.select("a", F.col("id").alias("b")).where("a <> b").distinct(), keep=None)
     wanted = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
     sets = (docs.join(wanted.select("id.doc_id").distinct(), "doc_id", "left_semi")
             .mapInArrow(_line_sets, "doc_id long, start int, shingles array<long>")
             .select(F.struct("doc_id", "start").alias("id"), "shingles").join(wanted, "id", "left_semi"))
     sets = state.put(sets, keep=None)
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(shared * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b")
+    groups = component_labels(_similar(pairs, sets, percent), "paragraph-groups")
+    labelled = lines.join(groups, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
+    across = _links_across(state.put(labelled, keep=None), sets, state, percent)
+    if across.isEmpty():
+        return groups
+    merged = component_labels(across, "paragraph-groups").toDF("merged", "top")
+    # A line without a link so far is its own label and has no row in ``groups`` yet.
+    alone = merged.join(groups, merged["merged"] == groups["id"], "left_anti").toDF("id", "label")
+    return groups.join(merged, groups["label"] == merged["merged"], "left").select(
+        "id", F.coalesce("top", "label").alias("label")).union(alone)
 
 
 def repeated_passages(docs: DataFrame, percent: int = 75, min_words: int = MIN_WORDS) -> DataFrame:
@@ -146,7 +191,7 @@ def repeated_passages(docs: DataFrame, percent: int = 75, min_words: int = MIN_W
     led = state.put(keys.join(groups.select("key", "first"), "key"), keep=None)
     blocks = led.where("not line").where(F.col("first") < place).select(
         "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
-    labels = component_labels(_similar_lines(led, docs, state, percent), "paragraph-groups")
+    labels = _line_groups(led, docs, state, percent)
     lines = (labels.where("label < id").select("id.doc_id", "id.start", F.col("label.doc_id").alias("first_doc_id"))
              .join(led.where("line").select("doc_id", "start", "end").distinct(), ["doc_id", "start"])
              .select("doc_id", "start", "end", "first_doc_id"))

@@ -172,6 +172,28 @@ def test_short_lines_repeated_between_other_text(spark):
     assert found == {(i + 60, 30, 46 + i % 9) for i in lines}
 
 
+def test_similar_lines_behind_less_similar_ones(spark):
+    """Near copies are linked although other variants of their template lead their bands."""
+    def variant(text: str, seed: int, n: int) -> str:
+        words = text.split(" ")
+        for i in random.Random(seed).sample(range(120), n):
+            words[i] = f"v{seed}x{i}"
+        return " ".join(words)
+
+    lines = {i: variant(prose(400, 120), i, 6) for i in range(100)}
+    lines |= {i + 100: variant(lines[i], i + 100, 2) for i in range(40, 100)}
+    sets = {i: {tuple(w[j:j + 5]) for j in range(116)} for i, line in lines.items() for w in [line.split(" ")]}
+    least = {i: i for i in lines}
+    for a, b in combinations(sorted(lines), 2):
+        if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b]):
+            old, new = max(least[a], least[b]), min(least[a], least[b])
+            least = {i: new if x == old else x for i, x in least.items()}
+    found = repeated_passages(spark.createDataFrame(list(lines.items()), "doc_id long, text string")).collect()
+    whole = {r.doc_id for r in found if (r.start, r.end) == (0, 120) and least[r.doc_id] in r.kept_in}
+    linked = {i for i in lines if least[i] < i}
+    assert len(linked) >= 60 and linked <= whole
+
+
 def test_benchmark_items(spark, docs, empty):
     items = spark.createDataFrame([(1, ITEM), (2, prose(99, 30)), (3, None), (4, ""), (None, ITEM)], "item_id long, text string")
     rows = find_benchmark_items(docs, items).collect()

@@ -6,7 +6,8 @@ probability 0.993; lines that share a band are confirmed by exact Jaccard simila
 joined into components. Passages that begin or end inside a line
 are found as blocks: texts are cut where the local word hash is least, at ends of
 sentences first, so a copied passage is cut at the same places wherever it stands, and
-equal blocks are grouped by hash.
+equal blocks are grouped by hash. Each match is then extended word by word against the copy
+that stays.
 
 The first copy of each group stays, and every other one is marked for removal.
 """
@@ -27,6 +28,8 @@ from kithweave.session import StateTables
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 6, 2
 BLOCK_WINDOW = 20
+#: Equal text that goes on for longer than this is cut alike again and has blocks of its own.
+REACH = 2 * BLOCK_WINDOW + 3
 #: Shorter repeats are common phrases and stay.
 MIN_WORDS = 16
 
@@ -172,6 +175,57 @@ def _line_groups(led: DataFrame, docs: DataFrame, state: StateTables, percent: i
         "id", F.coalesce("top", "label").alias("label")).union(alone)
 
 
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The next ``REACH`` words at each asked place of a text, or those before it, nearest first."""
+    for batch in slices(batches):
+        data, offsets = text_bytes(batch.column("text"))
+        w = words(LOWER[data], offsets, SPACES)
+        hashes, asked = w.hash.view(np.int64), batch.column("asked")
+        row = np.repeat(np.arange(batch.num_rows), asked.value_lengths().to_numpy(zero_copy_only=False))
+        at, ahead = asked.flatten().flatten()
+        near = []
+        for i, place, onward in zip(row, at.to_numpy() + w.first[row], ahead.to_pylist()):
+            near.append(hashes[place:min(place + REACH, w.first[i + 1])] if onward else
+                        hashes[max(place - REACH, w.first[i]):place][::-1])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), at, ahead, pa.array(near, pa.list_(pa.int64()))],
+                                         names=["doc_id", "at", "ahead", "near"])
+
+
+def _extensions(blocks: DataFrame, docs: DataFrame, state: StateTables) -> DataFrame:
+    """What surrounds matched blocks and equals the text around the first copy, as further blocks.
+
+    ``blocks(doc_id, start, end, first)``; where two in a row match two in a row, nothing is
+    left to extend between them.
+    """
+    order = Window.partitionBy("doc_id").orderBy("start")
+    shift = F.col("first.start") - F.col("start")
+
+    def joined(other, own: str, its: str):
+        beside = other(F.struct(F.col(its).alias("at"), F.col("first.doc_id").alias("of"), shift.alias("shift"))).over(order)
+        return F.coalesce(beside == F.struct(F.col(own).alias("at"), F.col("first.doc_id").alias("of"), shift.alias("shift")), F.lit(False))
+
+    ends = (blocks.distinct().withColumn("shift", shift)
+            .withColumn("before", joined(F.lag, "start", "end")).withColumn("after", joined(F.lead, "end", "start"))
+            .select("doc_id", F.col("first.doc_id").alias("first_doc_id"), "shift", F.explode(F.array(
+                F.struct(F.col("start").alias("at"), F.lit(False).alias("ahead"), F.col("before").alias("done")),
+                F.struct(F.col("end").alias("at"), F.lit(True).alias("ahead"), F.col("after").alias("done")))).alias("e"))
+            .where("not e.done").select("doc_id", "first_doc_id", "e.at", "e.ahead", (F.col("e.at") + F.col("shift")).alias("first_at")))
+    ends = state.put(ends, keep=None)
+    asked = (ends.select("doc_id", "at", "ahead").union(ends.select("first_doc_id", "first_at", "ahead")).distinct()
+             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "ahead")).alias("asked")))
+    near = state.put(docs.join(asked, "doc_id").select("doc_id", "text", "asked")
+                     .mapInArrow(_surroundings, "doc_id long, at int, ahead boolean, near array<long>"), keep=None)
+    both = ends.join(near, ["doc_id", "at", "ahead"]).join(
+        near.select(F.col("doc_id").alias("first_doc_id"), F.col("at").alias("first_at"), "ahead", F.col("near").alias("first_near")),
+        ["first_doc_id", "first_at", "ahead"])
+    # A place after the last word that both have: the first that differs, or is missing in one.
+    same = F.zip_with("near", "first_near", lambda x, y: F.coalesce(x == y, F.lit(False)))
+    differs = F.array_position(same, False).cast("int")
+    n = F.when(differs > 0, differs - 1).otherwise(F.size(same))
+    return both.withColumn("n", n).where("n > 0").select(
+        "doc_id", F.expr("IF(ahead, at, at - n)").alias("start"), F.expr("IF(ahead, at + n, at)").alias("end"), "first_doc_id")
+
+
 def repeated_passages(docs: DataFrame, percent: int = 75, min_words: int = MIN_WORDS) -> DataFrame:
     """Every repeated passage of at least ``min_words`` words but the first copy of each.
 
@@ -189,8 +243,9 @@ def repeated_passages(docs: DataFrame, percent: int = 75, min_words: int = MIN_W
     place = F.struct("doc_id", "start")
     groups = keys.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     led = state.put(keys.join(groups.select("key", "first"), "key"), keep=None)
-    blocks = led.where("not line").where(F.col("first") < place).select(
-        "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
+    matched = led.where("not line").where(F.col("first") < place).select("doc_id", "start", "end", "first")
+    blocks = matched.select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id")).union(
+        _extensions(matched, docs, state))
     labels = _line_groups(led, docs, state, percent)
     lines = (labels.where("label < id").select("id.doc_id", "id.start", F.col("label.doc_id").alias("first_doc_id"))
              .join(led.where("line").select("doc_id", "start", "end").distinct(), ["doc_id", "start"])

@@ -194,6 +194,16 @@ def test_similar_lines_behind_less_similar_ones(spark):
     assert len(linked) >= 60 and linked <= whole
 
 
+def test_repeats_inside_lines_are_cut_to_their_ends(spark):
+    """A passage between unrelated words goes from its first word to its last."""
+    rows = []
+    for i in range(20):
+        passage = prose(500 + i, 100 + i)
+        rows += [(i, f"{prose(600 + i, 45 + i)} {passage} {prose(700 + i, 50)}"), (i + 20, f"{prose(800 + i, 33)} {passage} {prose(900 + i, 40 + i)}")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.end, *r.kept_in) for r in found} == {(i + 20, 33, 133 + i, i) for i in range(20)}
+
+
 def test_benchmark_items(spark, docs, empty):
     items = spark.createDataFrame([(1, ITEM), (2, prose(99, 30)), (3, None), (4, ""), (None, ITEM)], "item_id long, text string")
     rows = find_benchmark_items(docs, items).collect()

@@ -263,6 +263,18 @@ def test_url_verdicts_reach_aliases(spark):
     assert {r.page_id: r.verdict for r in filter_urls(table, named).collect()}[3] == "allow"
 
 
+def test_url_verdicts_of_targets_that_are_no_pages(spark):
+    canonical = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://a.net/1", canonical.format("http://bad.org/gone")), (2, "http://a.net/d/2", canonical.format("old/x")),
+             (3, "http://a.net/d/e/3", canonical.format("../old/y?p=1")), (4, "http://a.net/4", canonical.format("http://b.net/q?x=1&amp;y=2")),
+             (5, "http://b.net/q?x=1&y=2", canonical.format("//bad.org/")), (6, "http://a.net/6", canonical.format("fine")),
+             (7, "http://c.net", '<meta http-equiv="refresh" content="0; url=old/z">'), (8, "http://a.net/d/8", canonical.format("?page=2"))]
+    rules = [("block", "bad.org", "/"), ("block", "a.net", "/d/old/"), ("block", "c.net", "/old/")]
+    got = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                      spark.createDataFrame(rules, "verdict string, host string, path string")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {1, 2, 3, 4, 5, 7} and len(got) == 8
+
+
 def test_shards_are_even_and_stable(docs, empty):
     names = [f"s{i}" for i in range(10)]
     owners = slot_owners(names, 1009)

@@ -16,10 +16,13 @@ from kithweave.llm.quality_classifier import score_quality, train_classifier
 from kithweave.llm.quality_rules import quality_rules
 from kithweave.llm.repeated_bytes import remove_repeated_bytes
 from kithweave.llm.sharding import place_in_shards
+from kithweave.llm.token_counts import count_tokens
+from kithweave.llm.tokenizer_alignment import align_tokenizers
 from kithweave.llm.url_filters import filter_urls
 from kithweave.session import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
 URL_RULES = [
     ("allow", "com", "/"),
@@ -34,9 +37,9 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -92,3 +95,13 @@ def document_sequences(spark: SparkSession, base: str) -> DataFrame:
 def document_bytes(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without byte strings that stand elsewhere too."""
     return remove_repeated_bytes(read(spark, base, "documents")).drop("kept")
+
+
+def document_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Number of tokens of every document."""
+    return count_tokens(read(spark, base, "documents"), tokenizer_path())
+
+
+def document_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document."""
+    return align_tokenizers(read(spark, base, "documents"), tokenizer_path(BYTE_LEVEL), tokenizer_path(PIECES))

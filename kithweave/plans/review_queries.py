@@ -36,6 +36,17 @@ def reviews_in_area(spark: SparkSession, base: str, area: str = DEFAULT_AREA) ->
     return rv.reviews_in_area(reviews(spark, base), businesses(spark, base), area)
 
 
+def ratings_for_listed_areas(spark: SparkSession, base: str, areas: list[str] | None = None) -> DataFrame:
+    """Businesses, review rows and mean stars of every area in a list.
+
+    Without a list, the areas are the last five characters of all addresses."""
+    from kithweave.operators.areas import address_endings, ratings_by_area
+
+    places = businesses(spark, base)
+    listed = address_endings(places) if areas is None else spark.createDataFrame([(a,) for a in areas], "area string")
+    return ratings_by_area(reviews(spark, base), places, listed)
+
+
 def businesses_in_area(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:
     """Ids with an address containing ``area``, with the matching row count."""
     return rv.businesses_in_area(businesses(spark, base), area)
@@ -165,6 +176,16 @@ def predict_review_stars(spark: SparkSession, base: str, cutoff: str = PREDICTIO
     return predict_ratings(pairs, mu, bu, bi)
 
 
+def recommend_businesses(spark: SparkSession, base: str, cutoff: str = PREDICTION_CUTOFF,
+                         k: int = 10) -> DataFrame:
+    """For each reviewer, the k businesses it would probably rate highest among those it has
+    not reviewed, learned from the reviews before ``cutoff``."""
+    from kithweave.operators.learn import split_by_time
+    from kithweave.operators.recommend import recommend
+
+    return recommend(split_by_time(reviews(spark, base), cutoff)[0], k)
+
+
 def reviewer_similarity_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k reviewer pairs with the most businesses in common, to spot rings of accounts."""
     return rv.similar_reviewers(reviews(spark, base), k)

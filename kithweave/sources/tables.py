@@ -39,12 +39,19 @@ REVIEW_FEED = T.StructType([
     T.StructField("arrived_at", T.TimestampType(), False),
 ])
 
+# Landed business lines have the shape of landed review lines.
+BUSINESS_FEED = REVIEW_FEED
+
+SAVED_RATINGS = T.StructType(REVIEW_FEED.fields[:3])
+
 SCHEMAS = {
     "friend_lists": FRIEND_LISTS,
     "friend_lists_later": FRIEND_LISTS,
     "reviews": REVIEWS,
     "businesses": BUSINESSES,
     "review_feed": REVIEW_FEED,
+    "business_feed": BUSINESS_FEED,
+    "saved_ratings": SAVED_RATINGS,
 }
 
 
@@ -67,3 +74,15 @@ def businesses(spark: SparkSession, base: str) -> DataFrame:
 
 def review_feed(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "review_feed")
+
+
+def friend_lists_later(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "friend_lists_later")
+
+
+def business_feed(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "business_feed")
+
+
+def saved_ratings(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "saved_ratings")

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kithweave.functions.columns import decimal_stars, is_blank, split_tokens
+from kithweave.sources.business_feed import classify_business_feed
 
 
 def read_adjacency_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read ``user<TAB>friend,friend,...`` lines into the ``friend_lists`` shape.
 
-    A line without a tab gives a null friend list; empty lines are skipped. The result
-    has the same columns as the ``friend_lists`` table, so every graph operator accepts
+    A line without a tab gives a null friend list, what follows a second tab is ignored, and
+    empty lines are skipped. The result has the same columns as the ``friend_lists`` table, so every graph operator accepts
     either source.
     """
     lines = spark.read.text(path).where(~is_blank("value"))
-    parts = F.split(F.col("value"), "\t", 2)
+    parts = F.split(F.col("value"), "\t", -1)
     return lines.select(
         F.get(parts, 0).alias("user_id"),
         F.get(parts, 1).alias("friends"),
@@ -57,18 +58,14 @@ def read_review_lines(spark: SparkSession, path: str, on_error: str = "fail") ->
 
 
 def read_business_lines(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
-    """Read ``business_id::full_address::categories`` lines; quotes are kept as text."""
-    lines = spark.read.text(path).where(~is_blank("value"))
-    parts = split_tokens("value", "::")
-    parsed = lines.select(
-        F.col("value"),
-        F.size(parts).alias("_n"),
-        F.get(parts, 0).alias("business_id"),
-        F.get(parts, 1).alias("full_address"),
-        F.get(parts, 2).alias("categories"),
-    )
-    ok = F.col("_n") >= 3
-    return _check_or_drop(parsed, ok, on_error, F.col("value")).drop("value", "_n")
+    """Read ``business_id::full_address::categories`` lines; quotes are kept as text.
+
+    Which lines are valid is decided as for landed lines, see
+    :func:`kithweave.sources.business_feed.classify_business_feed`.
+    """
+    parsed = classify_business_feed(spark.read.text(path).withColumnRenamed("value", "line"))
+    return (_check_or_drop(parsed.where("status != 'blank'"), F.col("status") == "valid", on_error, F.col("line"))
+            .select("business_id", "full_address", "categories"))
 
 
 def keyed_lines(df: DataFrame, key_cols: list[str], value_cols: list[str],

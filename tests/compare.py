@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("friend_lists", "friend_lists_later", "reviews", "businesses", "review_feed")
+TABLES = ("friend_lists", "friend_lists_later", "reviews", "businesses", "review_feed", "business_feed",
+          "saved_ratings")
 
 
 def duckdb_rows(base: str, sql: str) -> pd.DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kithweave.session import path_exists, remove_path
+from kithweave.session import hadoop_path, path_exists, remove_path
 
 BATCH_COL = "batch_id"
 
@@ -55,6 +55,14 @@ def read_changelog(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root)
 
 
+def last_batch(spark: SparkSession, root: str) -> int:
+    """Number of the last batch whose folder under ``root`` is complete, also if it has no rows."""
+    path, fs = hadoop_path(spark, root)
+    done = [entry.getPath().getName() for entry in fs.listStatus(path)
+            if path_exists(spark, f"{entry.getPath()}/_SUCCESS")]
+    return max(int(name.removeprefix(f"{BATCH_COL}=")) for name in done)
+
+
 def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """The newest version of every key: the row written by the highest batch id.
 

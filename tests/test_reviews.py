@@ -152,3 +152,20 @@ def test_rating_by_city_totals(spark):
     got = rq.rating_by_city(spark, base).collect()
     assert sum(g.review_rows for g in got) == len(reviewed_known)
     assert sum(g.businesses for g in got) == reviewed_known.business_id.nunique()
+
+
+def test_details_follow_arrival(spark):
+    """The last line no later than a rating counts, else the first one after it."""
+    from datetime import datetime
+
+    from kithweave.streaming.details import with_details
+
+    at = [datetime(2020, 12, day) for day in range(1, 7)]
+    ratings = spark.createDataFrame([("f", n, "r", "u", b, 4.0, t) for n, (b, t) in enumerate(
+        [("b1", at[0]), ("b1", at[1]), ("b1", at[3]), ("b1", at[5]), ("b2", at[0])])],
+        "file_name string, line_no long, review_id string, user_id string, business_id string, stars double, arrived_at timestamp")
+    lines = spark.createDataFrame([(at[1], "g", 2, "b1", "second", None), (at[1], "g", 1, "b1", "first", None),
+                                   (at[4], "a", 9, "b1", "third", "x")],
+                                  "arrived_at timestamp, file_name string, line_no long, business_id string, full_address string, categories string")
+    got = {r.line_no: (r.full_address, r.details_arrived_at) for r in with_details(ratings, lines).collect()}
+    assert got == {0: ("first", at[1]), 1: ("second", at[1]), 2: ("second", at[1]), 3: ("third", at[4]), 4: (None, None)}

@@ -257,6 +257,22 @@ def friends_of_users(adj: DataFrame, ids: list[str]) -> DataFrame:
     return friend_sets(filter_users(adj, [str(i) for i in ids])).select("user_id", "friends")
 
 
+def shared_groups_bound(inc: DataFrame, group: str, item: str, k: int, seed_items: int = 64,
+                        block: int = DEFAULT_BLOCK) -> tuple[DataFrame, int | None]:
+    """Groups of every item (``_n``), and a number of groups that at least k pairs share.
+
+    The pairs among the ``seed_items`` most frequent items are counted; the k-th largest
+    count is the bound. It is None when fewer than k of them share two groups.
+    """
+    freq = inc.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
+    seeds = freq.orderBy(F.desc("_n"), F.col(item)).limit(seed_items)
+    seed_inc = inc.join(F.broadcast(seeds.select(item)), item, "left_semi")
+    counts = (pairs_within_groups(seed_inc, group, item, block=block, max_group=seed_items)
+              .groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("_c")))
+    kth = counts.orderBy(F.desc("_c")).limit(k).agg(F.min("_c").alias("tau"), F.count(F.lit(1)).alias("n")).first()
+    return freq, int(kth["tau"]) if kth["n"] == k and kth["tau"] >= 2 else None
+
+
 def top_pairs_by_common_groups(incidence: DataFrame, group: str, item: str, k: int,
                                left: str = "user_a", right: str = "user_b",
                                count_col: str = "mutual_count", seed_items: int = 64,
@@ -281,17 +297,9 @@ def top_pairs_by_common_groups(incidence: DataFrame, group: str, item: str, k: i
     """
     inc = StateTables(incidence.sparkSession, "incidence").put(
         incidence.select(group, item).distinct(), keep=1)
-    freq = inc.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
-    seeds = freq.orderBy(F.desc("_n"), F.col(item)).limit(seed_items)
-    seed_inc = inc.join(F.broadcast(seeds.select(item)), item, "left_semi")
-    seed_counts = (pairs_within_groups(seed_inc, group, item, left, right, block,
-                                       max_group=seed_items)
-                   .groupBy(left, right).agg(F.count(F.lit(1)).alias("_c")))
-    kth = seed_counts.orderBy(F.desc("_c")).limit(k).agg(
-        F.min("_c").alias("tau"), F.count(F.lit(1)).alias("n")).first()
-    if kth is None or kth["n"] < k or kth["tau"] < 2:
+    freq, tau = shared_groups_bound(inc, group, item, k, seed_items, block)
+    if tau is None:
         return None
-    tau = int(kth["tau"])
     frequent = freq.where(F.col("_n") >= tau).select(item)
     kept = inc.join(broadcast_if_small(frequent), item, "left_semi")
     counts = (pairs_within_groups(kept, group, item, left, right, block)
@@ -317,6 +325,39 @@ def top_mutual_friend_pairs(adj: DataFrame, k: int = 10, double_count: bool = Fa
     return ranked
 
 
+#: Sampled members that are expected to list a top pair. A pair is missed when less than half of
+#: them do, which happens to one pair in exp(EVIDENCE / 8).
+EVIDENCE = 200
+
+
+def sampled_top_pairs(adj: DataFrame, k: int = 10, evidence: int = EVIDENCE,
+                      block: int = DEFAULT_BLOCK) -> DataFrame | None:
+    """About the k pairs with the most common listers, counting pairs in a sample of members only.
+
+    At least k pairs have ``tau`` common listers, so with one member in ``tau / evidence``
+    sampled, a top pair shows up about ``evidence`` times there. Pairs seen half as often
+    are candidates, and only these are counted over all members; the counts returned are
+    exact. The more hubs the graph has in common, the smaller the sample. Returns None
+    when too few pairs share listers for a bound.
+    """
+    inc = StateTables(adj.sparkSession, "incidence").put(friend_arcs(adj), keep=1)
+    freq, tau = shared_groups_bound(inc, "user_id", "friend_id", k, block=block)
+    if tau is None:
+        return None
+    frequent = freq.where(F.col("_n") >= tau).select("friend_id")
+    share = min(1.0, evidence / tau)
+    sample = inc.where(F.pmod(F.xxhash64("user_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    seen = (pairs_within_groups(sample.join(broadcast_if_small(frequent), "friend_id", "left_semi"), "user_id", "friend_id",
+                                block=block).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("mutual_count")))
+    likely = seen.where(F.col("mutual_count") >= share * tau / (2 if share < 1 else 1))
+    if share < 1:
+        # Members who list the first id of a candidate, and of those the ones who list the second.
+        first = likely.select("user_a", "user_b").join(inc.withColumnRenamed("friend_id", "user_a"), "user_a")
+        both = first.join(inc.withColumnRenamed("friend_id", "user_b"), ["user_id", "user_b"], "left_semi")
+        likely = both.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("mutual_count"))
+    return likely.orderBy(F.desc("mutual_count"), "user_a", "user_b").limit(k)
+
+
 def oriented_edges(adj: DataFrame) -> DataFrame:
     """Undirected edges pointed from the lower to the higher (degree, id) end.
 

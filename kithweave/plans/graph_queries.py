@@ -66,8 +66,11 @@ def top_mutual_friend_pairs_doubled(spark: SparkSession, base: str, k: int = 10)
 
 
 def approx_top_mutual_friend_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """Top k pairs for hub-heavy graphs; the pruned ranking makes the estimates exact."""
-    ranked = graph.top_mutual_friend_pairs(friend_lists(spark, base), k)
+    """About the top k pairs, found in a sample of members that shrinks as hubs grow."""
+    adj = friend_lists(spark, base)
+    ranked = graph.sampled_top_pairs(adj, k)
+    if ranked is None:
+        ranked = graph.top_mutual_friend_pairs(adj, k)
     return ranked.select("user_a", "user_b", F.col("mutual_count").alias("count_estimate"))
 
 

@@ -53,3 +53,16 @@ def test_update_pair_counts(spark):
     more = second.withColumn("friends", F.when(F.col("user_id") == "h", F.concat("friends", F.lit(",new"))).otherwise(F.col("friends")))
     length = graph.friend_arcs(second).where("user_id = 'h'").count()
     assert changed_pairs(second, more).count() == length
+
+
+def test_sampled_top_pairs(spark):
+    """With hubs that hundreds list together, a sample of members finds the same pairs."""
+    draw = random.Random(3)
+    lists = [(f"m{m}", ",".join([f"h{h:02}" for h in range(30) if draw.random() < 0.97 - h / 40] + [f"x{draw.randint(0, 400)}"]))
+             for m in range(1500)]
+    adj = spark.createDataFrame(lists, FRIEND_LISTS)
+    counts = {(r.user_a, r.user_b): r.mutual_count for r in graph.mutual_friend_counts(adj).collect()}
+    tenth = sorted(counts.values())[-10]
+    got = {(r.user_a, r.user_b): r.mutual_count for r in graph.sampled_top_pairs(adj, 10, evidence=150).collect()}
+    assert len(got) == 10 and all(counts[pair] == n >= 0.95 * tenth for pair, n in got.items())
+    assert {pair for pair, n in counts.items() if n > 1.05 * tenth} <= got.keys()

@@ -25,6 +25,9 @@ NEUTRAL = 30
 THRESHOLD = -0.065
 MIN_WORDS = 50
 
+#: Bits of the table that finds documents that may be trusted, and of each part of it.
+FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
+
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
@@ -41,15 +44,48 @@ def _ngrams(w) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    total = np.zeros(BUCKETS, np.int64)
     for batch in slices(batches):
-        buckets, doc = _ngrams(words(*text_bytes(batch.column("text")), SPACES))
-        trusted = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
-        raw += np.bincount(buckets, minlength=BUCKETS)
-        target += np.bincount(buckets[trusted[doc]], minlength=BUCKETS)
-    seen = np.flatnonzero(raw)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(raw[seen]), pa.array(target[seen])],
-                                     names=["bucket", "raw", "target"])
+        total += np.bincount(_ngrams(words(*text_bytes(batch.column("text")), SPACES))[0], minlength=BUCKETS)
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+
+
+def _ngram_counts(texts: DataFrame) -> np.ndarray:
+    """How often each bucket occurs: a fixed number of counts, whatever the corpus."""
+    rows = texts.mapInArrow(_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS)
+    counts[rows["bucket"]] = rows["n"]
+    return counts
+
+
+def _trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The texts of trusted documents, without a shuffle of all the others.
+
+    A bit table of fixed size, with a bit for each hashed id of a trusted document, sorts out
+    nearly all other documents where they lie; an exact join decides on the rest. The join
+    is the same whatever the number of ids.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    ids = trusted.select(F.col("doc_id").cast("long").alias("id")).where("id IS NOT NULL").distinct()
+    parts = (ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    # Parts are numbered from 1, but bit 0 has part 0 to itself.
+    table = np.zeros((FILTER_BITS // PART_BITS + 2, PART_BITS // 8), np.uint8)
+    for part in parts:
+        table[part["part"]] = np.frombuffer(part["bits"], np.uint8)
+    flags = docs.sparkSession.sparkContext.broadcast(table)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part, at = (batch.column(c).to_numpy() for c in ("part", "at"))
+            found = flags.value[part, at // 8] >> (at % 8).astype(np.uint8) & 1
+            yield batch.filter(pa.array(found.astype(bool))).select(["id", "text"])
+
+    near = (docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
+            .select("id", "text", F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("at"))
+            .mapInArrow(likely, "id long, text string"))
+    return near.join(ids.hint("merge"), "id", "left_semi")
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -58,13 +94,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     The result has a fixed size, whatever the corpus. Without any trusted text all ratios
     are zero.
     """
-    marked = docs.select(F.col("doc_id").alias("id"), "text").join(
-        trusted.select(F.col("doc_id").alias("id"), F.lit(True).alias("good")).distinct(), "id", "left")
-    counted = (marked.select("text", F.coalesce("good", F.lit(False)).alias("trusted"))
-               .mapInArrow(_counts, "bucket long, raw long, target long")
-               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    raw[counted["bucket"]], target[counted["bucket"]] = counted["raw"], counted["target"]
+    raw, target = _ngram_counts(docs.select("text")), _ngram_counts(_trusted_texts(docs, trusted).select("text"))
     if not target.sum():
         return np.zeros(BUCKETS)
     expected = raw * (target.sum() / raw.sum())
@@ -109,6 +139,27 @@ def _measure(data: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> list[
     return [n_words, word_chars, n_symbols, n_dup_lines, n_repeat, score]
 
 
+def _verdicts(batch: pa.RecordBatch, ratios: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """Base counts, whether the base rules fail, whether the text is kept, and its score."""
+    *counts, score = _measure(*text_bytes(batch.column("text")), ratios)
+    failed = (counts[0] < MIN_WORDS) | (100 * counts[4] > 50 * counts[0])
+    return [*(c.astype(np.int64) for c in counts), failed, ~failed & (score >= threshold), score]
+
+
+def keep_good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`quality_rules` would keep.
+
+    Each row is judged where it lies, also one without doc_id; nothing is joined or moved.
+    """
+    ratios = log_ratios(docs, trusted)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(_verdicts(batch, ratios, threshold)[-2]))
+
+    return docs.mapInArrow(judge, docs.schema)
+
+
 def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Judge every document; ``trusted`` lists the doc_id of documents known to be good.
 
@@ -126,11 +177,7 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            *counts, score = _measure(*text_bytes(batch.column("text")), ratios)
-            failed = (counts[0] < MIN_WORDS) | (100 * counts[4] > 50 * counts[0])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c.astype(np.int64)) for c in counts),
-                 pa.array(failed), pa.array(~failed & (score >= threshold)), pa.array(score)],
-                names=[c.split()[0] for c in RESULT.split(", ")])
+                [batch.column("doc_id"), *map(pa.array, _verdicts(batch, ratios, threshold))], names=[c.split()[0] for c in RESULT.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(judge, RESULT)

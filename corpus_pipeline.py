@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the columns of the
-documents table. Rows without a doc_id cannot be named in a decision and pass through.
+documents table. Duplicates and leaks are named by doc_id, so rows without one pass these stages.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from kithweave.llm.decontamination import find_benchmark_items
 from kithweave.llm.near_duplicates import near_duplicates
 from kithweave.llm.packing import pack_documents
 from kithweave.llm.paragraphs import remove_passages, repeated_passages
-from kithweave.llm.quality_rules import quality_rules
+from kithweave.llm.quality_rules import keep_good_documents
 from kithweave.llm.queries import read, tokenizer_path
 from kithweave.session import work_dir
 
@@ -25,8 +25,7 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    trusted = read(spark, sf_dir, "labels").where("quality = 1")
-    return _without(docs, quality_rules(docs, trusted).where("not kept"))
+    return keep_good_documents(docs, read(spark, sf_dir, "labels").where("quality = 1"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -102,6 +104,22 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Have each query that runs in this block remove its shuffle files when it ends.
+
+    Otherwise they stay until the launching process collects its garbage, and a job of
+    many steps fills the disks with shuffles that nobody reads again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class StateTables:
     """Per-round state of an iterative job, stored as Parquet tables in the shared folder.
 
@@ -124,7 +142,8 @@ class StateTables:
         tables (at least the one just written), or all of them when ``keep`` is None."""
         path = f"{self.root}/round-{self.rounds:05d}"
         self.rounds += 1
-        df.write.mode("overwrite").parquet(path)
+        with shuffle_files_removed(self.spark):
+            df.write.mode("overwrite").parquet(path)
         self.written.append(path)
         if keep is not None:
             self.drop_older(max(keep, 1))

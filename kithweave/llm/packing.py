@@ -3,9 +3,9 @@
 Documents are tokenized where they lie; only the lengths of their pieces are packed. Each
 packer works online over a bounded set of open sequences: a bitset has a bit for every
 amount of free space that some open sequence has, so the tightest fit is found by one
-shift, and when all places are taken the fullest sequence is closed. Packers get about
-equal, large shares of all tokens, so what their last sequences leave free is a small,
-constant share.
+shift, and when all places are taken the fullest sequence is closed. Long pieces come first, so
+that short ones fill the gaps they leave. Packers get about equal, large shares of all tokens, so
+what their last sequences leave free is a small, constant share.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,12 @@ from kithweave.llm.tokens import slices
 from kithweave.session import StateTables
 
 SEQUENCE_TOKENS = 2048
-OPEN_SEQUENCES = 2048
-PACKER_SEQUENCES = 16384
+#: Sequences that a packer keeps open: as many as it fills on average. With fewer, sequences
+#: that long pieces began are closed before the short ones come.
+OPEN_SEQUENCES = PACKER_SEQUENCES = 16384
 CACHED_WORDS = 500_000
+#: Text that is tokenized at a time.
+TEXT_BYTES = 1 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -66,7 +70,8 @@ class WordTokenizer:
 
     def _learn(self, new: list[bytes]) -> None:
         """Encode the unknown parts of new words in one call, told apart by a special token."""
-        split = [self.WORD_END.split(word.decode()) for word in new]
+        # Words hold neither spaces nor line ends.
+        split = [word.split("\n") for word in self.WORD_END.sub("\n", b" ".join(new).decode()).split(" ")]
         if parts := list({p for word in split for p in word if p not in self.parts}):
             ids = self._ids(self.mark_text.join(parts))
             ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
@@ -75,23 +80,35 @@ class WordTokenizer:
                 self.parts[part] = data[4 * start:4 * end]
                 start = end + 1
         for word, of in zip(new, split):
-            self.known[word] = b"".join([self.parts[p] for p in of])
+            self.known[word] = b"".join([self.parts[p] for p in of]) if len(of) > 1 else self.parts[of[0]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text."""
         folded = [text.translate(self.FOLD) for text in texts]
         # Where case or a special token's text matters, the text is encoded as it stands.
         whole = [any(m in text for m in (*self.MARKS, *self.special)) for text in folded]
-        words = [[] if w else text.split(b" ") for text, w in zip(folded, whole)]
-        distinct = set().union(*words)
+        plain = [b"" if w else text for text, w in zip(folded, whole)]
+        # Number the words of all texts, so that each distinct one is looked up once.
+        numbered = pc.split_pattern(pa.array([b" ".join(plain)], pa.large_binary()), b" ").values.dictionary_encode()
+        distinct, word = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), numbered.indices.to_numpy()
         if len(self.known) + len(distinct) > CACHED_WORDS:
             self.known = {}
         if len(self.parts) > CACHED_WORDS:
             self.parts = {}
-        if new := [w for w in distinct if w not in self.known]:
-            self._learn(new)
-        return [self._ids(text.decode()).tobytes() if w else b"".join(map(self.known.__getitem__, of))
-                for text, w, of in zip(texts, whole, words)]
+        found = list(map(self.known.get, distinct))
+        if new := [i for i, ids in enumerate(found) if ids is None]:
+            self._learn([distinct[i] for i in new])
+            for i in new:
+                found[i] = self.known[distinct[i]]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        n = size[word]
+        before = np.cumsum(n) - n
+        ids = np.frombuffer(b"".join(found), "<u4")[
+            np.arange(n.sum()) + np.repeat((np.cumsum(size) - size)[word] - before, n)].tobytes()
+        first = np.cumsum([0, *(text.count(b" ") + 1 for text in plain)])
+        ends = (4 * np.append(before, n.sum())[first]).tolist()
+        return [self._ids(text.decode()).tobytes() if w else ids[s:e]
+                for text, w, s, e in zip(texts, whole, ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -110,7 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, separator: int = 0,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _tokenizer(vocabulary.value)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=TEXT_BYTES):
             rows: list[tuple] = []
             texts = [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
@@ -185,5 +202,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
                 [*batch.columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])],
                 names=[*batch.schema.names, "sequence_id", "offset"])
 
-    dealt = pieces.repartition(packers).sortWithinPartitions(F.xxhash64("doc_id", "piece"), "ids_crc32")
+    dealt = pieces.repartition(packers).sortWithinPartitions(F.desc("length"), F.xxhash64("doc_id", "piece"), "ids_crc32")
     return state.result(dealt.mapInArrow(pack, f"{PIECES}, sequence_id long, offset long"))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithweave.llm.packing import WordTokenizer
+from kithweave.llm.packing import TEXT_BYTES, WordTokenizer
 from kithweave.llm.tokens import slices
 
 #: Texts of more characters are encoded in chunks of this length.
@@ -143,7 +143,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = LIMIT, chunk
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_path, vocabulary.value)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=TEXT_BYTES):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             short = [i for i, text in enumerate(texts) if len(text) <= chunk]
             n_tokens = np.zeros(len(texts), np.int64)

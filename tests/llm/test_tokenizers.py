@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 
 from kithweave.llm import token_counts
+from kithweave.llm.packing import SEQUENCE_TOKENS, pack_documents
 from kithweave.llm.periodic_runs import RunCatcher, collapse_runs, summarize_runs, word_runs
 from kithweave.llm.token_counts import JsonTokenizer, PieceTokenizer, count_in_chunks, count_tokens
 from kithweave.llm.tokenizer_alignment import MARK, align_tokenizers, byte_of_character
@@ -179,3 +180,10 @@ def test_collapse_runs(spark):
         assert sums[i] == (len(runs), *(longest or (None,) * 3), longest and 1000 * longest[1] // longest[2],
                            hashlib.sha256(lines).hexdigest(), hashlib.sha256(left).hexdigest())
     assert collapse_runs(docs.limit(0)).count() == 0
+
+
+def test_few_sequences(spark, sf01):
+    """Packing needs hardly more sequences than the tokens fill."""
+    docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
+    rows = pack_documents(docs.unionByName(docs).unionByName(docs), path("word_bpe_49k.json")).toPandas()
+    assert rows.sequence_id.nunique() <= 1.002 * rows.length.sum() / SEQUENCE_TOKENS + 1

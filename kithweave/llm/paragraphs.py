@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithweave.llm.lookup import split_by_ids, with_ids
 from kithweave.llm.tokens import LOWER, SPACES, Words, mix, shingles, slices, text_bytes, words
 from kithweave.operators.components import component_labels
 from kithweave.session import StateTables
@@ -150,25 +151,27 @@ def _links_across(lines: DataFrame, sets: DataFrame, state: StateTables, percent
                      .distinct(), keep=None)
 
 
-def _line_groups(led: DataFrame, docs: DataFrame, state: StateTables, percent: int) -> DataFrame:
+def _line_groups(led: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The least line of its component for each line that has a similar one: ``(id, label)``.
 
     Lines are compared with the first line of each of their bands, which joins up most of a
     group, and then with those that share a band but lie in another component.
     """
+    state = StateTables(docs.sparkSession, "passage-lines")
     lines = led.where("line").select("key", F.struct("doc_id", "start").alias("id"), F.struct("first.doc_id", "first.start").alias("a"))
     pairs = state.put(lines.select("a", F.col("id").alias("b")).where("a <> b").distinct(), keep=None)
     wanted = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
-    sets = (docs.join(wanted.select("id.doc_id").distinct(), "doc_id", "left_semi")
+    sets = (with_ids(docs, wanted.select("id.doc_id"))
             .mapInArrow(_line_sets, "doc_id long, start int, shingles array<long>")
             .select(F.struct("doc_id", "start").alias("id"), "shingles").join(wanted, "id", "left_semi"))
     sets = state.put(sets, keep=None)
     groups = component_labels(_similar(pairs, sets, percent), "paragraph-groups")
     labelled = lines.join(groups, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
     across = _links_across(state.put(labelled, keep=None), sets, state, percent)
-    if across.isEmpty():
+    merged = None if across.isEmpty() else component_labels(across, "paragraph-groups").toDF("merged", "top")
+    state.drop_older(0)  # the labels are tables of their own
+    if merged is None:
         return groups
-    merged = component_labels(across, "paragraph-groups").toDF("merged", "top")
     # A line without a link so far is its own label and has no row in ``groups`` yet.
     alone = merged.join(groups, merged["merged"] == groups["id"], "left_anti").toDF("id", "label")
     return groups.join(merged, groups["label"] == merged["merged"], "left").select(
@@ -213,7 +216,7 @@ def _extensions(blocks: DataFrame, docs: DataFrame, state: StateTables) -> DataF
     ends = state.put(ends, keep=None)
     asked = (ends.select("doc_id", "at", "ahead").union(ends.select("first_doc_id", "first_at", "ahead")).distinct()
              .groupBy("doc_id").agg(F.collect_list(F.struct("at", "ahead")).alias("asked")))
-    near = state.put(docs.join(asked, "doc_id").select("doc_id", "text", "asked")
+    near = state.put(split_by_ids(docs, asked)[0].join(asked.hint("merge"), "doc_id").select("doc_id", "text", "asked")
                      .mapInArrow(_surroundings, "doc_id long, at int, ahead boolean, near array<long>"), keep=None)
     both = ends.join(near, ["doc_id", "at", "ahead"]).join(
         near.select(F.col("doc_id").alias("first_doc_id"), F.col("at").alias("first_at"), "ahead", F.col("near").alias("first_near")),
@@ -239,14 +242,20 @@ def repeated_passages(docs: DataFrame, percent: int = 75, min_words: int = MIN_W
     """
     state = StateTables(docs.sparkSession, "passages")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    keys = state.put(docs.mapInArrow(_keys, "key long, doc_id long, start int, end int, line boolean"), keep=None)
+    all_keys = StateTables(docs.sparkSession, "passage-keys")
+    keys = all_keys.put(docs.mapInArrow(_keys, "key long, doc_id long, start int, end int, line boolean"), keep=None)
     place = F.struct("doc_id", "start")
-    groups = keys.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    led = state.put(keys.join(groups.select("key", "first"), "key"), keep=None)
+    # Written by itself, so that its shuffle is gone when the keys are joined.
+    groups = all_keys.put(keys.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                          .where("first < last").select("key", "first"), keep=None)
+    led = state.put(keys.join(groups, "key"), keep=None)
+    all_keys.drop_older(0)  # from here on only keys that repeat are read
     matched = led.where("not line").where(F.col("first") < place).select("doc_id", "start", "end", "first")
-    blocks = matched.select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id")).union(
-        _extensions(matched, docs, state))
-    labels = _line_groups(led, docs, state, percent)
+    surroundings = StateTables(docs.sparkSession, "passage-surroundings")
+    blocks = state.put(matched.select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id")).union(
+        _extensions(matched, docs, surroundings)), keep=None)
+    surroundings.drop_older(0)
+    labels = _line_groups(led, docs, percent)
     lines = (labels.where("label < id").select("id.doc_id", "id.start", F.col("label.doc_id").alias("first_doc_id"))
              .join(led.where("line").select("doc_id", "start", "end").distinct(), ["doc_id", "start"])
              .select("doc_id", "start", "end", "first_doc_id"))
@@ -267,7 +276,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     spans = spans.select(F.col("doc_id").alias("of_doc"), "spans")
-    marked = docs.join(spans, docs["doc_id"] == spans["of_doc"], "left")
+    docs, others = split_by_ids(docs, passages)
+    marked = docs.join(spans.hint("merge"), docs["doc_id"] == spans["of_doc"], "left")
     cut = marked.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["text"].alias("text"), spans["spans"].alias("spans"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,4 +297,5 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     schema = cut.select("row", "text").schema
     done = cut.mapInArrow(clean, schema)
-    return done.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
+    return others.unionByName(
+        done.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns)))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithweave.llm.lookup import with_ids
 from kithweave.llm.tokens import SPACES, mix, prefix_hash, shingles, slices, span_hash, text_bytes, words
 
 #: With fewer, n-grams of good and bad texts share buckets and bad texts score near 0.
@@ -25,9 +26,6 @@ NEUTRAL = 30
 THRESHOLD = -0.065
 MIN_WORDS = 50
 
-#: Bits of the table that finds documents that may be trusted, and of each part of it.
-FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
-
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
@@ -59,42 +57,14 @@ def _ngram_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def _trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The texts of trusted documents, without a shuffle of all the others.
-
-    A bit table of fixed size, with a bit for each hashed id of a trusted document, sorts out
-    nearly all other documents where they lie; an exact join decides on the rest. The join
-    is the same whatever the number of ids.
-    """
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    ids = trusted.select(F.col("doc_id").cast("long").alias("id")).where("id IS NOT NULL").distinct()
-    parts = (ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
-    # Parts are numbered from 1, but bit 0 has part 0 to itself.
-    table = np.zeros((FILTER_BITS // PART_BITS + 2, PART_BITS // 8), np.uint8)
-    for part in parts:
-        table[part["part"]] = np.frombuffer(part["bits"], np.uint8)
-    flags = docs.sparkSession.sparkContext.broadcast(table)
-
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part, at = (batch.column(c).to_numpy() for c in ("part", "at"))
-            found = flags.value[part, at // 8] >> (at % 8).astype(np.uint8) & 1
-            yield batch.filter(pa.array(found.astype(bool))).select(["id", "text"])
-
-    near = (docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
-            .select("id", "text", F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("at"))
-            .mapInArrow(likely, "id long, text string"))
-    return near.join(ids.hint("merge"), "id", "left_semi")
-
-
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """log(p_target / p_raw) of each bucket, counted over all documents.
 
     The result has a fixed size, whatever the corpus. Without any trusted text all ratios
     are zero.
     """
-    raw, target = _ngram_counts(docs.select("text")), _ngram_counts(_trusted_texts(docs, trusted).select("text"))
+    raw, target = _ngram_counts(docs.select("text")), _ngram_counts(
+        with_ids(docs.select("doc_id", "text"), trusted).select("text"))
     if not target.sum():
         return np.zeros(BUCKETS)
     expected = raw * (target.sum() / raw.sum())

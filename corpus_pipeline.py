@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithweave.llm.decontamination import find_benchmark_items
+from kithweave.llm.lookup import without_ids
 from kithweave.llm.near_duplicates import near_duplicates
 from kithweave.llm.packing import pack_documents
 from kithweave.llm.paragraphs import remove_passages, repeated_passages
@@ -18,11 +19,6 @@ from kithweave.llm.queries import read, tokenizer_path
 from kithweave.session import work_dir
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    gone = gone.select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     return keep_good_documents(docs, read(spark, sf_dir, "labels").where("quality = 1"))
@@ -30,7 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    return without_ids(docs, near_duplicates(docs).where("not kept"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +39,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, find_benchmark_items(docs, read(spark, sf_dir, "benchmark")))
+    return without_ids(docs, find_benchmark_items(docs, read(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

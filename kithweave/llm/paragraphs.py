@@ -179,18 +179,21 @@ def _line_groups(led: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The next ``REACH`` words at each asked place of a text, or those before it, nearest first."""
+    """The next ``REACH`` words at each asked place of a text, or those before it, nearest first.
+
+    Half of each word's hash is enough here: one in four billion comparisons takes a word too many.
+    """
     for batch in slices(batches):
         data, offsets = text_bytes(batch.column("text"))
         w = words(LOWER[data], offsets, SPACES)
-        hashes, asked = w.hash.view(np.int64), batch.column("asked")
+        hashes, asked = (w.hash >> np.uint64(32)).astype(np.uint32).view(np.int32), batch.column("asked")
         row = np.repeat(np.arange(batch.num_rows), asked.value_lengths().to_numpy(zero_copy_only=False))
         at, ahead = asked.flatten().flatten()
         near = []
         for i, place, onward in zip(row, at.to_numpy() + w.first[row], ahead.to_pylist()):
             near.append(hashes[place:min(place + REACH, w.first[i + 1])] if onward else
                         hashes[max(place - REACH, w.first[i]):place][::-1])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), at, ahead, pa.array(near, pa.list_(pa.int64()))],
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), at, ahead, pa.array(near, pa.list_(pa.int32()))],
                                          names=["doc_id", "at", "ahead", "near"])
 
 
@@ -217,7 +220,7 @@ def _extensions(blocks: DataFrame, docs: DataFrame, state: StateTables) -> DataF
     asked = (ends.select("doc_id", "at", "ahead").union(ends.select("first_doc_id", "first_at", "ahead")).distinct()
              .groupBy("doc_id").agg(F.collect_list(F.struct("at", "ahead")).alias("asked")))
     near = state.put(split_by_ids(docs, asked)[0].join(asked.hint("merge"), "doc_id").select("doc_id", "text", "asked")
-                     .mapInArrow(_surroundings, "doc_id long, at int, ahead boolean, near array<long>"), keep=None)
+                     .mapInArrow(_surroundings, "doc_id long, at int, ahead boolean, near array<int>"), keep=None)
     both = ends.join(near, ["doc_id", "at", "ahead"]).join(
         near.select(F.col("doc_id").alias("first_doc_id"), F.col("at").alias("first_at"), "ahead", F.col("near").alias("first_near")),
         ["first_doc_id", "first_at", "ahead"])

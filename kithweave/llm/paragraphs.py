@@ -201,9 +201,11 @@ def _extensions(blocks: DataFrame, docs: DataFrame, state: StateTables) -> DataF
     """What surrounds matched blocks and equals the text around the first copy, as further blocks.
 
     ``blocks(doc_id, start, end, first)``; where two in a row match two in a row, nothing is
-    left to extend between them.
+    left to extend between them. Nor is it where all words within ``REACH`` are in matched
+    blocks already, of whatever text.
     """
     order = Window.partitionBy("doc_id").orderBy("start")
+    stretch = Window.partitionBy("doc_id", "stretch")
     shift = F.col("first.start") - F.col("start")
 
     def joined(other, own: str, its: str):
@@ -211,7 +213,10 @@ def _extensions(blocks: DataFrame, docs: DataFrame, state: StateTables) -> DataF
         return F.coalesce(beside == F.struct(F.col(own).alias("at"), F.col("first.doc_id").alias("of"), shift.alias("shift")), F.lit(False))
 
     ends = (blocks.distinct().withColumn("shift", shift)
-            .withColumn("before", joined(F.lag, "start", "end")).withColumn("after", joined(F.lead, "end", "start"))
+            .withColumn("apart", F.coalesce(F.lag("end").over(order) != F.col("start"), F.lit(True)).cast("int"))
+            .withColumn("stretch", F.sum("apart").over(order))
+            .withColumn("before", joined(F.lag, "start", "end") | (F.col("start") - F.min("start").over(stretch) >= REACH))
+            .withColumn("after", joined(F.lead, "end", "start") | (F.max("end").over(stretch) - F.col("end") >= REACH))
             .select("doc_id", F.col("first.doc_id").alias("first_doc_id"), "shift", F.explode(F.array(
                 F.struct(F.col("start").alias("at"), F.lit(False).alias("ahead"), F.col("before").alias("done")),
                 F.struct(F.col("end").alias("at"), F.lit(True).alias("ahead"), F.col("after").alias("done")))).alias("e"))

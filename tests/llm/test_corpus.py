@@ -26,9 +26,11 @@ from kithweave.llm.packing import SEQUENCE_TOKENS, pack_documents
 from kithweave.llm.paragraphs import remove_passages, repeated_passages
 from kithweave.llm.quality_classifier import score_quality, train_classifier
 from kithweave.llm.quality_rules import quality_rules
+from kithweave.llm.queries import read
 from kithweave.llm.repeated_bytes import LENGTH, equal_suffixes, remove_repeated_bytes
 from kithweave.llm.sharding import place_in_shards, slot_owners
 from kithweave.llm.url_filters import filter_urls
+from tests.conftest import data_root
 
 SCHEMA = "doc_id long, text string, label string, n_words string, start string, slot string"
 ITEM = "which river carries amber barges past the glass mill before dawn answer the quiet selwyn river"
@@ -246,6 +248,44 @@ def test_licenses(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_licence_names_and_notices(spark):
+    """Longer names overrule shorter ones, and several licences of a text are all found."""
+    notice = "of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    expected = [
+        ("GNU Lesser General Public License version 2.1", "gpl,lgpl-2.1"),
+        (notice.format("", 3), "gpl,gpl-3.0"), (notice.format("", 2), "gpl,gpl-2.0"),
+        (notice.format("Affero ", 3), "agpl-3.0,gpl"), ("the GNU General Public License", "gpl"),
+        ("Apache License\nVersion 2.0, January 2004", "apache-2.0"), ("The MIT License (MIT)", "mit"),
+        ("Creative Commons Attribution-ShareAlike", "cc-by-sa"), ("CC BY-NC-SA 4.0", "cc-by,cc-by-nc-sa"),
+        ("SPDX-License-Identifier: Apache-2.0", "apache-2.0"), ("SPDX-License-Identifier: LGPL-2.1-or-later", "lgpl-2.1"),
+        ("mit license or gplv2; " + prose(3, 50) + " apache 2.0", "apache-2.0,gpl-2.0,mit"),
+        # One word of the passage is changed and one is left out.
+        ("Redistribution and use in source and binary forms, with or lacking modification, permitted", "bsd"),
+        ("redistribution of sources is permitted with modification", ""), ("an apache helicopter, version 2.0", ""),
+    ]
+    docs = spark.createDataFrame([(i, f"{prose(i, 9)} {text} {prose(i + 50, 9)}") for i, (text, _) in enumerate(expected)],
+                                 "doc_id long, text string")
+    assert {expected[r.doc_id][0]: r.labels for r in scan_licenses(docs).collect()} == dict(expected)
+
+
+def test_licence_phrases_of_whole_tables(spark):
+    """The counted phrases against a plain search, over a table with odd rows."""
+    docs = read(spark, os.path.join(data_root(), "odd"), "documents")
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
+    def plain(text):
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        found = [(i, label) for phrase, label in phrases.items() for i in range(len(w))
+                 if w[i:i + len(phrase.split())] == phrase.split()]
+        places = [i for i, _ in found]
+        return (len(w), len(found), min(places, default=None), max(places, default=None),
+                ",".join(sorted({label for _, label in found})))
+
+    expected = Counter((r.doc_id, *plain(r.text)) for r in docs.select("doc_id", "text").collect())
+    got = scan_licenses(docs).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
+    assert Counter(map(tuple, got.collect())) == expected
+
+
 def test_url_verdicts_reach_aliases(spark):
     canonical = '<head><link rel="canonical" href="{}"></head>'
     pages = [(1, "http://bad.org/x", ""), (2, "http://mirror.net/x", canonical.format("https://bad.org/x/#top")),

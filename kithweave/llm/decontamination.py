@@ -2,7 +2,8 @@
 
 Benchmark items and overlapping passages of all documents are TF-IDF vectors over the
 items' rarer words. A distributed randomised SVD of all passages gives a latent space in
-which items find passages by cosine, so a passage need not repeat an item word for word.
+which items find passages by cosine, so a passage need not repeat an item word for word. Items
+longer than a passage are searched by overlapping parts.
 A candidate is then checked in its text: the longest common subsequence of words must
 cover the item, or cover much of it and hold the item's last words, where its answer
 stands.
@@ -26,8 +27,8 @@ PASSAGES_AT_ONCE = 512
 PASSAGE_WORDS = 48
 STRIDE = 16
 ITEMS_AT_ONCE = 250
-SPARE_RANK = 56  # singular vectors beyond one for each item
-RARE_WORDS = 10  # of an item carry its vector at most,
+SPARE_RANK = 56  # singular vectors beyond one for each item or part
+RARE_WORDS = 10  # of an item or part carry its vector at most,
 LEAST_WORDS = 6  # and at least, however common they are;
 RARE = 3.0  # the others have this inverse document frequency or more
 MIN_HITS = 4  # such words in a passage that is looked at
@@ -60,14 +61,26 @@ class Vocabulary:
 
 @dataclass
 class Items:
-    """One block of benchmark items: their words, and the vocabulary their vectors use."""
+    """One block of benchmark items: their words, and the vocabulary their vectors use.
+
+    ``parts`` holds the parts of all items in order; those of each item begin at ``first``.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
+    parts: list[np.ndarray]
+    first: np.ndarray
     vocabulary: Vocabulary
     weight: np.ndarray
 
 
+def _parts(item: np.ndarray) -> list[np.ndarray]:
+    """The item, or overlapping parts as long as a passage if it is longer."""
+    last = len(item) - PASSAGE_WORDS
+    starts = [*range(0, last, PASSAGE_WORDS // 2), last] if last > 0 else [0]
+    return [item[at:at + PASSAGE_WORDS] for at in starts]
+
+
 def _text_words(batch: pa.RecordBatch) -> Words:
     data, offsets = text_bytes(batch.column("text"))
     return words(LOWER[data], offsets, PUNCTUATION)
@@ -142,7 +155,7 @@ def _latent_space(passages: DataFrame, items: Items) -> np.ndarray:
     have the size of the vocabulary, and from them the singular vectors follow.
     """
     size = len(items.vocabulary)
-    rank = min(len(items.ids) + SPARE_RANK, size)
+    rank = min(len(items.parts) + SPARE_RANK, size)
     random = np.random.default_rng(7).standard_normal((size, rank)).astype(np.float32)
 
     def sketch(word: np.ndarray, first: np.ndarray, into: np.ndarray) -> None:
@@ -178,7 +191,7 @@ def _latent_space(passages: DataFrame, items: Items) -> np.ndarray:
 
     schema = "word long, sums binary"
     own = np.zeros((size, rank), np.float32)
-    for hashes in items.words:
+    for hashes in items.parts:
         _, word = items.vocabulary.find(hashes)
         sketch(word, np.zeros(min(len(word), 1), np.int64), own)
     total = np.zeros((size, rank))
@@ -207,9 +220,11 @@ def common_subsequence(text: np.ndarray, item: np.ndarray) -> int:
 
 
 def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark in blocks of about ``ITEMS_AT_ONCE`` items, each with its vocabulary."""
+    """The benchmark in blocks of about ``ITEMS_AT_ONCE`` items or parts, each with its vocabulary."""
     texts = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
-    n = math.ceil(texts.count() / ITEMS_AT_ONCE)
+    n_words = F.coalesce(F.size(F.split("text", "[^0-9A-Za-z\\x80-\\x{10FFFF}]+")), F.lit(0))
+    n_parts = F.when(n_words > PASSAGE_WORDS, F.ceil(n_words * 2 / PASSAGE_WORDS)).otherwise(1)
+    n = math.ceil((texts.agg(F.sum(n_parts)).first()[0] or 0) / ITEMS_AT_ONCE)
     for block in range(n):
         rows = texts.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == block).toArrow().combine_chunks()
         if not rows.num_rows:
@@ -223,12 +238,18 @@ def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
         counts, n_docs = _document_counts(docs, Vocabulary(every))
         idf = np.log((n_docs + 1) / (counts + 1)) + 1e-3
         rare = set()
-        for item in of_item:
-            own = np.unique(np.searchsorted(every, item))
+        parts = [_parts(item) for item in of_item]
+        first = np.cumsum([0, *map(len, parts[:-1])])
+        parts = [part for item in parts for part in item]
+        for part in parts:
+            own = np.unique(np.searchsorted(every, part))
+            own = own[counts[own] > 0]  # words of no document find nothing
             own = own[np.argsort(-idf[own], kind="stable")[:RARE_WORDS]]
             rare.update(own[(idf[own] >= RARE) | (np.arange(len(own)) < LEAST_WORDS)].tolist())
+        if not rare:
+            continue
         keep = np.array(sorted(rare))
-        yield Items([rows.column("item_id")[i].as_py() for i in full], of_item, Vocabulary(every[keep]), idf[keep])
+        yield Items([rows.column("item_id")[i].as_py() for i in full], of_item, parts, first, Vocabulary(every[keep]), idf[keep])
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -236,11 +257,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Reads ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of the benchmark.
     Words are runs of letters and digits; case does not count. Returns one row per
-    document and item found, for its best passage: ``cosine``, ``matched`` (share of the
+    document and item found, for its best passage: ``cosine`` (of the item or its nearest part), ``matched`` (share of the
     item's words in the longest common subsequence), ``answer`` (whether its last words are
     among them) and ``at_word`` (where the passage starts).
 
-    Null or empty texts match nothing, and an item of fewer than four words is never found. Repeated
+    Null or empty texts match nothing. An item of fewer than four words is never found: clean
+    documents hold such strings too. Memory grows with the longest item. Repeated
     documents are reported once; rows without doc_id are reported together under a null
     one. With an empty table on either side the result is empty.
     """
@@ -256,8 +278,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(passages: DataFrame, items: Items, space: np.ndarray) -> DataFrame:
-    latent = np.zeros((len(items.ids), space.shape[1]), np.float32)
-    for i, hashes in enumerate(items.words):
+    latent = np.zeros((len(items.parts), space.shape[1]), np.float32)
+    for i, hashes in enumerate(items.parts):
         _, word = items.vocabulary.find(hashes)
         latent[i] = items.weight[word] @ space[word]
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
@@ -268,6 +290,7 @@ def _search(passages: DataFrame, items: Items, space: np.ndarray) -> DataFrame:
         context, ends = _lists(batch.column("context"))
         rows = np.add.reduceat(weighted[word], first[:-1], axis=0)
         cosine = (rows @ latent.T) / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+        cosine = np.maximum.reduceat(cosine, items.first, axis=1)
         for p, i in zip(*np.nonzero(cosine >= MIN_COSINE)):
             text, item = context[ends[p]:ends[p + 1]].view(np.uint64), items.words[i]
             share, last = common_subsequence(text, item) / len(item), item[-ANSWER_WORDS:]

@@ -215,6 +215,23 @@ def test_benchmark_items(spark, docs, empty):
     assert common_subsequence(np.array([1, 9, 2, 3, 8]), np.array([1, 2, 8, 3])) == 3
 
 
+def test_long_and_reworded_benchmark_items(spark):
+    """Exact copies of items of any length are all found, and most with a sixth of the words changed."""
+    items = [prose(1000 + i, n) for i, n in enumerate([9, 30, 48, 49, 60, 100, 224, 700] * 8)]
+    reworded = [edited(item, range(i % 6, len(item.split()) - 5, 6)) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+
+    def found(texts):
+        rows = [(i, f"{prose(2000 + i, 20 + i)} {text} {prose(3000 + i, 70)}") for i, text in enumerate(texts)]
+        clean = [(500 + i, prose(4000 + i, 300)) for i in range(50)]
+        rows = find_benchmark_items(spark.createDataFrame(rows + clean, "doc_id long, text string"), benchmark).collect()
+        assert all(r.doc_id == r.item_id for r in rows)
+        return {r.doc_id: r.matched for r in rows}
+
+    assert found(items) == dict.fromkeys(range(len(items)), 1.0)
+    assert len(found(reworded)) >= 0.9 * len(items)
+
+
 def test_quality_rules(docs, empty, texts):
     rows = quality_rules(docs, docs.where("doc_id = 1")).collect()
     assert len(rows) == len(texts)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithweave.operators import reviews as rv
-from kithweave.operators import sketches
+from kithweave.operators import rings, sketches
 from kithweave.operators.relational import staged
 from kithweave.sources.tables import businesses, reviews
 
@@ -199,3 +199,8 @@ def also_reviewed_businesses(spark: SparkSession, base: str, k: int = 10) -> Dat
 def business_rating_drift(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
     """Mean stars of the last 90 days against the earlier mean, for rating-change alerts."""
     return rv.rating_drift(reviews(spark, base), as_of)
+
+
+def reviewer_rings(spark: SparkSession, base: str, days: int = 7, least: int = 2) -> DataFrame:
+    """Groups of accounts that keep reviewing the same businesses within days, for fake-review checks."""
+    return rings.reviewer_rings(reviews(spark, base), days, least)

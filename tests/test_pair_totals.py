@@ -33,3 +33,8 @@ def _shuffled_by(df, first: str, second: str) -> bool:
 def test_mutual_friend_counts_shuffle_no_pairs(spark):
     adj = spark.createDataFrame([("1", "2,3,4"), ("2", "3,4")], "user_id string, friends string")
     assert not _shuffled_by(graph.mutual_friend_counts(adj), "user_a", "user_b")
+
+
+def test_friend_recommendations_shuffle_no_pairs(spark):
+    adj = spark.createDataFrame([("1", "2,3,4"), ("2", "3,4")], "user_id string, friends string")
+    assert not _shuffled_by(graph.friend_recommendations(adj), "user_a", "user_b")

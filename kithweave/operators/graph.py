@@ -299,8 +299,7 @@ def top_pairs_by_common_groups(incidence: DataFrame, group: str, item: str, k: i
         return None
     frequent = freq.where(F.col("_n") >= tau).select(item)
     kept = inc.join(broadcast_if_small(frequent), item, "left_semi")
-    counts = (pairs_within_groups(kept, group, item, left, right, block)
-              .groupBy(left, right).agg(F.count(F.lit(1)).cast("long").alias(count_col))
+    counts = (pair_totals(kept, group, item, left=left, right=right, count=count_col, block=block)
               .where(F.col(count_col) >= tau))
     return counts.orderBy(F.desc(count_col), F.col(left), F.col(right)).limit(k)
 

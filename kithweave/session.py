@@ -120,6 +120,18 @@ def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def shuffle_parts_up_to(spark: SparkSession, most: int) -> Iterator[None]:
+    """Have queries that start in this block shuffle into ``most`` parts, or fewer if the session says so."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class StateTables:
     """Per-round state of an iterative job, stored as Parquet tables in the shared folder.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kithweave.session import hadoop_path, path_exists, remove_path
+from kithweave.session import hadoop_path, path_exists, remove_path, shuffle_parts_up_to
 
 BATCH_COL = "batch_id"
 
@@ -106,12 +106,18 @@ def merge_version(batch: DataFrame, root: str, batch_id: int, keys: list[str]) -
 
 def start(df_writer, checkpoint: str, trigger: dict | None = None,
           query_name: str | None = None) -> StreamingQuery:
-    """Start a stream with its checkpoint; by default run until caught up, then stop."""
+    """Start a stream with its checkpoint; by default run until caught up, then stop.
+
+    A new stream keeps its state in at most one part per core. Every micro-batch opens and
+    commits each part, however few rows changed, so that more parts only add fixed cost.
+    """
     w = df_writer.option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
     w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start()
+    spark = SparkSession.active()
+    with shuffle_parts_up_to(spark, spark.sparkContext.defaultParallelism):
+        return w.start()
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

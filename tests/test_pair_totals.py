@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from kithweave.operators import graph, reviews
+from kithweave.operators import graph, learn, reviews
 from kithweave.operators.pairs import pair_totals
 
 GROUPS = {"g1": "abcdefghij", "g2": "abc", "g3": "bcx", "g4": "a", "g5": "jihgfedc"}
@@ -25,6 +27,20 @@ def test_counts_and_links(spark, block):
     assert [(r.a, r.b) for r in got if r.close] == [("a", "b")]
 
 
+@pytest.mark.parametrize("block", [3, 100])
+def test_weights_and_group_counts(spark, block):
+    rows = spark.createDataFrame([(g, i) for g, items in GROUPS.items() for i in items], "g string, i string")
+    links = spark.createDataFrame([("a", "zz", True)], "a string, b string, close boolean")
+    got = pair_totals(rows, "g", "i", links, "a", "b", "n", block, group_weight=lambda size: 1.0 / size).collect()
+    groups = Counter(i for items in GROUPS.values() for i in items)
+    weights = Counter()
+    for items in GROUPS.values():
+        for pair in combinations(sorted(items), 2):
+            weights[pair] += 1 / len(items)
+    assert {(r.a, r.b): r.weight for r in got} == pytest.approx({**weights, ("a", "zz"): 0})
+    assert all((r.left_groups, r.right_groups) == (groups[r.a], groups[r.b]) for r in got)
+
+
 def _shuffled_by(df, first: str, second: str) -> bool:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return re.search(rf"hashpartitioning\({first}#\d+, {second}#", plan) is not None
@@ -43,3 +59,13 @@ def test_friend_recommendations_shuffle_no_pairs(spark):
 def test_also_reviewed_shuffles_no_pairs(spark):
     rows = spark.createDataFrame([("u", "b1"), ("u", "b2")], "user_id string, business_id string")
     assert not _shuffled_by(reviews.also_reviewed(rows), "first_id", "second_id")
+
+
+def test_link_features_shuffle_no_pairs(spark):
+    edges = spark.createDataFrame([("1", "2"), ("1", "3"), ("2", "3"), ("3", "4")], "user_a string, user_b string")
+    out = learn.pair_features(edges, edges.withColumn("linked", F.lit(True)))
+    assert not _shuffled_by(out, "user_a", "user_b")
+    got = {(r.user_a, r.user_b): r for r in out.collect()}
+    assert {pair for pair, r in got.items() if not r.linked} == {("1", "4"), ("2", "4")}
+    assert (got["1", "4"].common, got["1", "4"].jaccard, got["1", "4"].pref) == (1, 0.5, 2.0)
+    assert got["1", "4"].adamic_adar == pytest.approx(1 / math.log(3))

@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from kithweave.operators.rings import reviewer_rings
+from kithweave.operators.rings import less_busy_first, reviewer_rings
 
 SCHEMA = "user_id string, business_id string, reviewed_at timestamp, at string"
 
@@ -52,3 +52,9 @@ def test_rings(spark, days, least):
 
 def test_no_reviews(spark):
     assert reviewer_rings(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_visits_of_the_less_busy_are_compared(spark):
+    visits = spark.createDataFrame([("a", i) for i in range(9)] + [("b", 0), ("c", 0), ("c", 1)], "user_id string, at int")
+    pairs = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c")], "user_a string, user_b string")
+    assert set(map(tuple, less_busy_first(pairs, visits).collect())) == {("b", "a"), ("c", "a"), ("b", "c")}

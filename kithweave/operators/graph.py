@@ -32,11 +32,15 @@ def both_ways(df: DataFrame, a: str, b: str, out_a: str, out_b: str,
     return df.select(F.explode(pair).alias("_r")).select("_r.*")
 
 
+def listed_friends(adj: DataFrame) -> DataFrame:
+    """Every listed friendship (user_id, friend_id), as often as it is listed."""
+    return (adj.select("user_id", F.explode(split_tokens("friends")).alias("friend_id"))
+            .where((F.col("friend_id") != "") & (F.col("friend_id") != F.col("user_id"))))
+
+
 def friend_arcs(adj: DataFrame) -> DataFrame:
     """Distinct listed friendships (user_id, friend_id), one per member and friend."""
-    return (adj.select("user_id", F.explode(split_tokens("friends")).alias("friend_id"))
-            .where((F.col("friend_id") != "") & (F.col("friend_id") != F.col("user_id")))
-            .distinct())
+    return listed_friends(adj).distinct()
 
 
 def friendship_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -86,9 +90,17 @@ def friend_edges(adj: DataFrame) -> DataFrame:
 
 
 def undirected_edges(adj: DataFrame) -> DataFrame:
-    """Edges of the symmetric graph (user_a < user_b) and whether both sides list them."""
-    return (friend_edges(adj).groupBy("user_a", "user_b")
-            .agg((F.count(F.lit(1)) == 2).alias("reciprocal")))
+    """Edges of the symmetric graph (user_a < user_b) and whether both sides list them.
+
+    Repeats of a friendship need no removal first. They are rare, so the rows are dealt out by
+    pair before they are aggregated: a table of pairs for every part of the input that is
+    read would save little and take memory in proportion to that part.
+    """
+    return (listed_friends(adj)
+            .select(pair_low("user_id", "friend_id").alias("user_a"), pair_high("user_id", "friend_id").alias("user_b"),
+                    (F.col("user_id") < F.col("friend_id")).alias("by_a"))
+            .repartition("user_a", "user_b").groupBy("user_a", "user_b")
+            .agg((F.max("by_a") != F.min("by_a")).alias("reciprocal")))
 
 
 def reciprocal_pairs(adj: DataFrame) -> DataFrame:

@@ -44,3 +44,10 @@ def test_core_plans_stay_in_the_jvm(spark):
                gq.triangle_counts(spark, base())):
         p = plan(df)
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_edges_are_dealt_out_before_they_are_aggregated(spark):
+    p = plan(gq.undirected_friend_edges(spark, base()))
+    assert p.count("Exchange") == 1
+    # Nothing is aggregated in the tasks that read the lists.
+    assert "Aggregate" not in p[p.index("Exchange"):]

@@ -108,13 +108,31 @@ def reciprocal_pairs(adj: DataFrame) -> DataFrame:
     return undirected_edges(adj).where("reciprocal").select("user_a", "user_b")
 
 
+def reciprocal_ends(sets: DataFrame) -> DataFrame:
+    """Pairs who list each other, as the end with the shorter friend list and the other one.
+
+    ``sets`` is the result of :func:`friend_sets`. Of equal lists, that of the lesser id is ``short``.
+    """
+    listed = sets.select("user_id", "friend_count", F.explode("friends").alias("friend_id"))
+    by_a = F.col("user_id") < F.col("friend_id")
+    pairs = (listed.groupBy(pair_low("user_id", "friend_id").alias("user_a"), pair_high("user_id", "friend_id").alias("user_b"))
+             .agg(F.sum(F.when(by_a, F.col("friend_count"))).alias("n_a"), F.sum(F.when(~by_a, F.col("friend_count"))).alias("n_b"))
+             .where("n_a > 0 AND n_b > 0"))
+    return pairs.select(F.expr("IF(n_a <= n_b, user_a, user_b)").alias("short"), F.expr("IF(n_a <= n_b, user_b, user_a)").alias("long"))
+
+
 def reciprocal_friendships(adj: DataFrame) -> DataFrame:
-    """Reciprocal pairs with both ordered friend lists side by side."""
-    sets = friend_sets(adj).select("user_id", "friends")
-    a = sets.select(F.col("user_id").alias("user_a"), F.col("friends").alias("friends_a"))
-    b = sets.select(F.col("user_id").alias("user_b"), F.col("friends").alias("friends_b"))
-    return reciprocal_pairs(adj).join(a, "user_a").join(b, "user_b").select(
-        "user_a", "user_b", "friends_a", "friends_b")
+    """Reciprocal pairs with both ordered friend lists side by side.
+
+    The shorter list of a pair is sent to the longer one, so that a hub's list is not
+    shuffled once for each of its friends.
+    """
+    sets = friend_sets(adj)
+    short = sets.select(F.col("user_id").alias("short"), F.col("friends").alias("of_short"))
+    long = sets.select(F.col("user_id").alias("long"), F.col("friends").alias("of_long"))
+    return reciprocal_ends(sets).join(short, "short").join(long, "long").select(
+        F.least("short", "long").alias("user_a"), F.greatest("short", "long").alias("user_b"),
+        F.expr("IF(short < long, of_short, of_long)").alias("friends_a"), F.expr("IF(short < long, of_long, of_short)").alias("friends_b"))
 
 
 def one_sided_friendships(adj: DataFrame) -> DataFrame:

@@ -95,3 +95,9 @@ def test_common_friends_match_single_pair_job(spark):
     for r in rows:
         one = graph.mutual_friends_of_pair(adj, r.user_b, r.user_a).collect()
         assert [tuple(x) for x in one] == [(r.user_a, r.user_b, r.mutual_friends)]
+
+
+def test_the_longer_list_of_a_pair_stays(spark):
+    rows = [("0", "1,2,3,4"), ("1", "0"), ("2", "0,1"), ("3", "0,4"), ("4", "3,0")]
+    sets = graph.friend_sets(spark.createDataFrame(rows, "user_id string, friends string"))
+    assert {tuple(r) for r in graph.reciprocal_ends(sets).collect()} == {("1", "0"), ("2", "0"), ("3", "0"), ("4", "0"), ("3", "4")}

@@ -165,7 +165,14 @@ def _line_groups(led: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_line_sets, "doc_id long, start int, shingles array<long>")
             .select(F.struct("doc_id", "start").alias("id"), "shingles").join(wanted, "id", "left_semi"))
     sets = state.put(sets, keep=None)
-    groups = component_labels(_similar(pairs, sets, percent), "paragraph-groups")
+    # Lines with equal sets are linked as they are, and only the first of them is compared.
+    equal = [F.xxhash64("shingles"), F.xxhash64("shingles", F.lit(1))]
+    hashed = sets.select("id", F.struct(*equal).alias("set"))
+    same = state.put(hashed.join(hashed.groupBy("set").agg(F.min("id").alias("same")), "set").select("id", "same"), keep=None)
+    differ = (pairs.join(same.toDF("a", "same_a"), "a").join(same.toDF("b", "same_b"), "b")
+              .select(F.least("same_a", "same_b").alias("a"), F.greatest("same_a", "same_b").alias("b")).where("a < b").distinct())
+    links = _similar(differ, sets, percent).union(same.where("same < id").select("same", "id"))
+    groups = component_labels(links, "paragraph-groups")
     labelled = lines.join(groups, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
     across = _links_across(state.put(labelled, keep=None), sets, state, percent)
     merged = None if across.isEmpty() else component_labels(across, "paragraph-groups").toDF("merged", "top")

@@ -374,3 +374,20 @@ def test_classifier_on_held_out_texts(spark, docs, texts):
     assert np.mean([r.predicted == r.doc_id % 2 for r in held_out]) > 0.95
     odd = score_quality(docs, network).collect()
     assert len(odd) == len(texts) and all(0 <= r.score <= 1 for r in odd)
+
+
+def test_equal_lines_are_not_compared(spark, monkeypatch):
+    from kithweave.llm import paragraphs
+
+    compared, similar = [], paragraphs._similar
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return similar(pairs, sets, percent)
+
+    monkeypatch.setattr(paragraphs, "_similar", counted)
+    # Lines made up for the test: six copies, and one with another last word.
+    line = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, line) for i in range(6)] + [(6, line[:-3] + "other")], "doc_id long, text string")
+    found = {r.doc_id for r in paragraphs.repeated_passages(docs).collect()}
+    assert found == {1, 2, 3, 4, 5, 6} and compared[0] == 1
